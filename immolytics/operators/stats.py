@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 
 def group_statistics(
-    rows: DataFrame, group: str, measures: dict[str, tuple[str, str, str]]
+    rows: DataFrame, group: str | list[str], measures: dict[str, tuple[str, str, str]]
 ) -> DataFrame:
     """One row per ``group`` value with count, average, maximum, minimum.
 

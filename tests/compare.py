@@ -25,19 +25,19 @@ def _norm(v):
         if math.isnan(v):
             return "NaN"
         return float(f"{v:.9g}")
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=False)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
         return v.replace(tzinfo=None)
     return v
 
 
 def spark_rows(df):
-    return Counter(tuple(_norm(x) for x in r) for r in df.collect())
+    return Counter(tuple(_norm(x) for x in tuple(r)) for r in df.collect())
 
 
 def duck_rows(con, sql):
