@@ -7,6 +7,8 @@ check and the readers agree.
 
 from __future__ import annotations
 
+from pyspark.sql import types as T
+
 # The 49 columns of the apartment offer export, in file order, with their
 # Spark SQL types.
 WOHNUNG_COLUMNS: list[tuple[str, str]] = [
@@ -124,6 +126,20 @@ HOUSE_POSITIONS_BY_NAME: dict[str, int] = {
 }
 
 
+_SPARK_TYPES = {
+    "string": T.StringType(),
+    "double": T.DoubleType(),
+    "int": T.IntegerType(),
+    "bigint": T.LongType(),
+    "boolean": T.BooleanType(),
+}
+
+
+def wohnung_struct() -> T.StructType:
+    """The offer schema as a ``StructType``."""
+    return T.StructType([T.StructField(n, _SPARK_TYPES[k]) for n, k in WOHNUNG_COLUMNS])
+
+
 def wohnung_ddl() -> str:
     """The offer schema as a DDL string, for typed reads of raw files."""
     return ", ".join(f"`{name}` {kind}" for name, kind in WOHNUNG_COLUMNS)
