@@ -116,9 +116,8 @@ def postal_code_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     chosen_areas = areas.join(
         F.broadcast(first_codes.withColumnRenamed("plz", "postalCode")), "postalCode", "left_semi"
     )
-    return group_houses(chosen).join(group_areas(chosen_areas), "postalCode", "inner").select(
-        "postalCode", "houses", "areas"
-    )
+    groups = group_houses(chosen).join(group_areas(chosen_areas), "postalCode", "inner")
+    return groups.select("postalCode", "houses", "areas").orderBy("postalCode")
 
 
 def postal_code_house_summary(spark: SparkSession, data_dir: str) -> DataFrame:
