@@ -26,9 +26,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-def word_entries(rows: DataFrame, word_map_col: str, keep: list[str]) -> DataFrame:
-    """One row per (row, word) with ``word`` and its in-row count ``n``."""
-    return rows.select(*keep, F.explode(word_map_col).alias("word", "n"))
+def word_entries(rows: DataFrame, word_map_col: str, keep: list[str], count_name: str = "n") -> DataFrame:
+    """One row per (row, word) with ``word`` and its in-row count.
+
+    ``explode_outer`` plus a NULL filter is used instead of ``explode``: for
+    ``explode`` the optimizer infers a non-empty-map filter and pushes it
+    below the projection, which would build every word map twice.
+    """
+    exploded = rows.select(*keep, F.explode_outer(word_map_col).alias("word", count_name))
+    return exploded.where(F.col("word").isNotNull())
 
 
 def word_frequencies(entries: DataFrame, keys: list[str]) -> DataFrame:

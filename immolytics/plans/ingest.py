@@ -63,6 +63,8 @@ def run_export_ingest(spark: SparkSession, export: DataFrame, tables: IngestTabl
     require_columns(export, EXPORT_COLUMNS, "offer_export")
     committed = read_or_empty(spark, tables.commits, COMMIT_SCHEMA)
     pending_files = export.select("fileName").distinct().join(committed, "fileName", "left_anti")
+    if pending_files.isEmpty():
+        return
     pending = export.join(pending_files, "fileName", "left_semi")
     parsed = parse_records(pending)
     ingest_files(parsed, tables)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from immolytics.functions.amounts import cleansed_rent
 from immolytics.functions.defaults import or_empty, or_zero, or_zero_long
 from immolytics.functions.tokens import has_token, split_all, split_dropping_trailing, word_map
+from immolytics.operators.parallel import spread
 from immolytics.operators.words import frequent_words, top_ranked, word_entries, word_frequencies
 from immolytics.sources.tables import read_wohnung, require_columns
 
@@ -36,12 +37,14 @@ KEYWORD_TERMS = ["terrasse", "haustiere", "Villa"]
 VILLA = "Villa"
 
 
-def profile_tokens(wohnung: DataFrame) -> DataFrame:
+def profile_tokens(wohnung: DataFrame, spread_rows: bool = True) -> DataFrame:
     """Offers as defaulted records plus their ``tokens`` (trailing empty
-    tokens dropped, NULL description read as '')."""
+    tokens dropped, NULL description read as '').  ``spread_rows`` spreads
+    the rows over all cores first, for jobs that count every token."""
     require_columns(wohnung, PROFILE_INPUTS, "wohnung")
     description = or_empty(F.col("description"))
-    return wohnung.select(
+    rows = wohnung.select(*PROFILE_INPUTS)
+    return (spread(rows) if spread_rows else rows).select(
         or_zero_long(F.col("scoutId")).alias("scoutId"),
         or_zero(F.col("pricetrend")).alias("pricetrend"),
         cleansed_rent(F.col("totalRent"), F.col("serviceCharge"), F.col("baseRent")).alias("cleansedRent"),
@@ -70,13 +73,13 @@ def build_profiles(wohnung: DataFrame) -> DataFrame:
 
 
 def build_villa_listings(wohnung: DataFrame) -> DataFrame:
-    tokens = profile_tokens(wohnung)
+    tokens = profile_tokens(wohnung, spread_rows=False)
     return with_word_map(tokens.where(F.array_contains("tokens", VILLA)))
 
 
 def _state_tokens(wohnung: DataFrame) -> DataFrame:
     require_columns(wohnung, ["regio1", "description"], "wohnung")
-    return wohnung.select(
+    return spread(wohnung.select("regio1", "description")).select(
         or_empty(F.col("regio1")).alias("state"),
         split_dropping_trailing(or_empty(F.col("description"))).alias("tokens"),
     )
@@ -121,7 +124,7 @@ def description_amenities(spark: SparkSession, data_dir: str) -> DataFrame:
 def description_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word maps exploded: one row per offer row and word."""
     profiles = build_profiles(read_wohnung(spark, data_dir))
-    return profiles.select("scoutId", F.explode("wordMap").alias("word", "occurrences"))
+    return word_entries(profiles, "wordMap", ["scoutId"], "occurrences")
 
 
 def keyword_listings(spark: SparkSession, data_dir: str, term: str = "terrasse") -> DataFrame:

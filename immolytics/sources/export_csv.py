@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from immolytics.operators.parallel import spread
 from immolytics.sources.schemas import WOHNUNG_COLUMNS, WOHNUNG_NAMES
 
 # Upper bound of fields read per record; longer records are invalid anyway.
@@ -132,16 +133,18 @@ def parse_records(export: DataFrame) -> DataFrame:
         F.col("fileName").alias("__file"),
         F.filter(fields(F.col("record")), lambda name: name.isNotNull()).alias("__header"),
     )
-    data = export.where(F.col("lineNo") > 0)
+    data = spread(export.where(F.col("lineNo") > 0))
     # One header per delivered file; adaptive execution broadcasts this
     # side at run time when the number of files is small.
     joined = data.join(headers, data["fileName"] == headers["__file"], "left")
     header = F.coalesce(F.col("__header"), F.array(*[F.lit(n) for n in WOHNUNG_NAMES]))
     # Each step runs in a one-row generator and later steps reference its
-    # output columns, so every value is computed once per record.
+    # output columns, so every value is computed once per record.  The
+    # outer form keeps the optimizer from inferring a non-empty filter that
+    # would evaluate the step a second time.
     step1 = joined.select(
         "lineId", "fileName", "lineNo", "receivedAt", "record",
-        F.inline(
+        F.inline_outer(
             F.array(
                 F.struct(
                     header.alias("__header"),
@@ -153,7 +156,7 @@ def parse_records(export: DataFrame) -> DataFrame:
     )
     step2 = step1.select(
         "lineId", "fileName", "lineNo", "receivedAt", "record", "__header", "__count",
-        F.inline(
+        F.inline_outer(
             F.array(
                 F.struct(bound_fields(F.col("__header"), F.col("__raw"), F.col("__count")).alias("__fields"))
             )
@@ -161,7 +164,7 @@ def parse_records(export: DataFrame) -> DataFrame:
     )
     checked = step2.select(
         "lineId", "fileName", "lineNo", "receivedAt", "record", "__count", "__fields",
-        F.inline(F.array(F.struct(first_bad_column(F.col("__fields"), F.col("__header")).alias("__bad")))),
+        F.inline_outer(F.array(F.struct(first_bad_column(F.col("__fields"), F.col("__header")).alias("__bad")))),
     )
     reason = (
         F.when(F.col("__count") != len(WOHNUNG_COLUMNS), F.lit("field_count"))

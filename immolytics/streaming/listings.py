@@ -26,6 +26,7 @@ from immolytics.functions.tokens import word_map
 from immolytics.operators.lookup import distinct_areas
 from immolytics.operators.sizing import DEFAULT_BROADCAST_ROWS, fits_broadcast
 from immolytics.operators.stats import group_statistics, rows_at_extremes
+from immolytics.operators.words import word_entries
 from immolytics.plans.report import LISTING_COLUMNS, REPORT_COLUMNS, build_apartment_listings
 from immolytics.plans.text import build_villa_listings, profile_tokens
 from immolytics.sources.schemas import wohnung_struct
@@ -129,7 +130,7 @@ def stream_word_frequencies(
     ``offers_source``; returns the current frequencies."""
     log = BatchLog(root.rstrip("/") + "/updates")
     offers = file_stream(spark, offers_source, wohnung_struct(), files_per_batch)
-    entries = profile_tokens(offers).select(F.explode(word_map("tokens")).alias("word", "n"))
+    entries = word_entries(profile_tokens(offers).select(word_map("tokens").alias("wordMap")), "wordMap", [])
     counts = entries.groupBy("word").agg(
         F.sum("n").cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("documents")
     )

@@ -25,12 +25,19 @@ def test_report_scans_only_needed_columns(spark, data_root):
     assert "Titel" not in p and "Objekt_ID" not in p
 
 
-def test_profiles_need_no_shuffle(spark, data_root):
+def test_profiles_need_no_keyed_shuffle(spark, data_root):
+    # Small inputs may be spread round-robin over the cores; rows are never
+    # shuffled by key to build the word maps.
     p = plan(text.apartment_profiles(spark, os.path.join(data_root, "sf0.01")))
-    assert "Exchange" not in p
+    assert "hashpartitioning" not in p and "rangepartitioning" not in p
     assert "Python" not in p
 
 
+def test_word_maps_built_once(spark, data_root):
+    df = text.corpus_word_frequencies(spark, os.path.join(data_root, "sf0.01"))
+    assert plan(df).count("sort_array") == 1
+
+
 def test_villa_filter_precedes_word_map(spark, data_root):
     df = text.villa_listings(spark, os.path.join(data_root, "sf0.01"))
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
