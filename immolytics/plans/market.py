@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immolytics.functions.amounts import largest_amount
+from immolytics.operators.lookup import attach_state
 from immolytics.operators.sizing import maybe_broadcast
 from immolytics.operators.stats import group_statistics, rows_at_extremes
 from immolytics.plans.report import ReportInputs
@@ -133,3 +134,41 @@ def city_rent_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows_at_extremes(
         offers, stats, "regio2", "rent", "cityRentMax", "cityRentMin", broadcast=False
     ).select("scoutId", "regio2", "rent", "cityRentMax", "cityRentMin")
+
+
+def rent_per_square_meter_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state (as written in the offer) and scrape: offers with a total
+    rent and a positive living space, and the average, lowest and highest
+    total rent per square metre."""
+    offers = require_columns(
+        read_wohnung(spark, data_dir), ["regio1", "date", "totalRent", "livingSpace"], "wohnung"
+    )
+    per_sqm = offers.where(F.col("totalRent").isNotNull() & (F.col("livingSpace") > 0)).select(
+        "regio1", "date", (F.col("totalRent") / F.col("livingSpace")).alias("rentPerSqm")
+    )
+    return per_sqm.groupBy("regio1", "date").agg(
+        F.count(F.lit(1)).alias("offers"),
+        F.avg("rentPerSqm").alias("averageRentPerSqm"),
+        F.min("rentPerSqm").alias("minRentPerSqm"),
+        F.max("rentPerSqm").alias("maxRentPerSqm"),
+    )
+
+
+def house_price_per_square_meter_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per lookup state (NULL for unknown codes): houses with a purchase
+    price and a positive living area, and the average, lowest and highest
+    purchase price per square metre.  A code in two states counts in both,
+    as in the state report."""
+    inputs = ReportInputs(spark, data_dir)
+    houses = require_columns(
+        read_houses(spark, data_dir), ["plz", "Preis", "ExactPreis", "Wohnflaeche_m2"], "houses"
+    ).select("plz", largest_amount(F.col("Preis"), F.col("ExactPreis")).alias("price"), "Wohnflaeche_m2")
+    sized = houses.where(F.col("price").isNotNull() & (F.col("Wohnflaeche_m2") > 0))
+    with_state = attach_state(sized, F.col("plz"), inputs.areas, inputs.max_broadcast_rows)
+    per_sqm = with_state.select("state", (F.col("price") / F.col("Wohnflaeche_m2")).alias("pricePerSqm"))
+    return per_sqm.groupBy("state").agg(
+        F.count(F.lit(1)).alias("houses"),
+        F.avg("pricePerSqm").alias("averagePricePerSqm"),
+        F.min("pricePerSqm").alias("minPricePerSqm"),
+        F.max("pricePerSqm").alias("maxPricePerSqm"),
+    )

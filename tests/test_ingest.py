@@ -124,3 +124,55 @@ def test_file_summary_adds_up(spark, data_root):
     assert sum(r.valid for r in rows) == sum(1 for v in want.values() if v[0])
     for r in rows:
         assert r.records == r.valid + r.quarantined and r.valid == r.updates + r.newOffers
+
+
+SCRAPES = ["Sep18", "May19", "Oct19", "Feb20"]
+
+
+def _valid_rows(path):
+    table = pq.read_table(os.path.join(path, "offer_export.parquet")).to_pandas()
+    headers = {r.fileName: split_record(r.record) for r in table.itertuples() if r.lineNo == 0}
+    rows = []
+    for r in table.itertuples():
+        if r.lineNo > 0:
+            valid, _, _, typed = check_record(headers[r.fileName], r.record)
+            if valid:
+                rows.append((r.fileName, r.lineNo, r.receivedAt, typed))
+    return rows
+
+
+def test_late_records_brute_force(spark, data_root):
+    path = os.path.join(data_root, "sf0.1")
+    rows = _valid_rows(path)
+    want = set()
+    for f, line, at, typed in rows:
+        date = typed["date"]
+        if date not in SCRAPES:
+            continue
+        earlier = [SCRAPES.index(t["date"]) for _, _, a, t in rows if a < at and t["date"] in SCRAPES]
+        if earlier and SCRAPES.index(date) < max(earlier):
+            want.add((f, line, SCRAPES[max(earlier)]))
+    got = {(r.fileName, r.lineNo, r.latestEarlierDate) for r in ingest.late_export_records(spark, path).collect()}
+    assert got == want and want
+
+
+def test_upsert_brute_force(spark, data_root):
+    path = os.path.join(data_root, "sf0.1")
+    winners = {}
+    for f, line, at, typed in _valid_rows(path):
+        if typed["scoutId"] is None or typed["date"] is None:
+            continue
+        key = (typed["scoutId"], typed["date"])
+        rank = (at, f, line)
+        if key not in winners or rank > winners[key][0]:
+            winners[key] = (rank, typed)
+    offers = pq.read_table(os.path.join(path, "wohnung.parquet")).to_pandas()
+    stored = {(r.scoutId, r.date): r for r in offers.itertuples()}
+    got = {(r.scoutId, r.date): r for r in ingest.upsert_offers(
+        ingest.read_wohnung(spark, path), ingest.valid_offers(ingest.parse_records(ingest.read_offer_export(spark, path)))
+    ).collect()}
+    assert set(got) == set(stored) | set(winners)
+    for key, (_, typed) in winners.items():
+        assert got[key].totalRent == typed["totalRent"] and got[key].pictureCount == typed["pictureCount"]
+    for key in set(stored) - set(winners):
+        assert got[key].pictureCount == stored[key].pictureCount
