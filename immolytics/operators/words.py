@@ -45,12 +45,28 @@ def word_frequencies(entries: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def top_ranked(freqs: DataFrame, group: str, k: int, order: str = "occurrences") -> DataFrame:
+def top_ranked(
+    freqs: DataFrame, group: str, k: int, order: str = "occurrences", item: str = "word", slices: int = 64
+) -> DataFrame:
     """Rows of ``freqs`` whose rank within ``group`` is at most ``k``; rank
     is 1 plus the number of rows with strictly larger ``order``, so ties at
-    the boundary are kept."""
-    w = Window.partitionBy(group).orderBy(F.col(order).desc())
-    return freqs.withColumn("rank", F.rank().over(w).cast("int")).where(F.col("rank") <= k)
+    the boundary are kept.
+
+    Ranking runs in two steps so that one large group is not ranked in one
+    task: rows are first ranked within ``slices`` hash slices of ``item``
+    per group, and only those ranked at most ``k`` in their slice are
+    ranked again per group.  This is exact: a row's rank in its slice never
+    exceeds its rank in the group, and every row that outranks a top-``k``
+    row is itself top-``k`` and survives.
+    """
+    desc = F.col(order).desc()
+    sliced = freqs.withColumn("__slice", F.pmod(F.xxhash64(F.col(item)), F.lit(slices)))
+    local = Window.partitionBy(group, "__slice").orderBy(desc)
+    survivors = sliced.where(F.col(order).isNotNull()).withColumn("__local", F.rank().over(local)).where(
+        F.col("__local") <= k
+    )
+    ranked = survivors.withColumn("rank", F.rank().over(Window.partitionBy(group).orderBy(desc)).cast("int"))
+    return ranked.where(F.col("rank") <= k).drop("__slice", "__local")
 
 
 def _misra_gries(counts: pd.Series, capacity: int) -> pd.Series:

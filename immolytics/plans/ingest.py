@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from immolytics.functions.scrapes import SCRAPE_ORDER, scrape_rank
 from immolytics.sources.export_csv import META_COLUMNS, parse_records, rejected_records, valid_offers
@@ -159,22 +158,29 @@ def late_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingested records whose scrape is older than the latest scrape seen
     in files that arrived strictly earlier (out-of-order deliveries).
 
-    The latest earlier scrape is computed on one row per arrival time, a
-    table as small as the number of deliveries, and joined back.
+    The latest earlier scrape of an arrival time is the latest label whose
+    first arrival precedes it, so one small aggregate (the first arrival of
+    each of the few scrape labels, a scalar subquery) answers it for every
+    record without a join or a global ordering.
     """
     rows = valid_offers(parse_records(read_offer_export(spark, data_dir))).select(
         "fileName", "lineNo", "receivedAt", "scoutId", "date", scrape_rank(F.col("date")).alias("__rank")
     )
-    per_arrival = rows.groupBy("receivedAt").agg(F.max("__rank").alias("__max"))
-    earlier = Window.orderBy("receivedAt").rowsBetween(Window.unboundedPreceding, -1)
-    latest_before = per_arrival.select(
-        F.col("receivedAt").alias("__arrival"), F.max("__max").over(earlier).alias("__before")
+    labels = range(1, len(SCRAPE_ORDER) + 1)
+    first_seen = rows.select(
+        F.array(*[F.min(F.when(F.col("__rank") == r, F.col("receivedAt"))) for r in labels])
+    ).scalar()
+    before = F.greatest(
+        *[F.when(F.col("receivedAt") > F.get(first_seen, r - 1), F.lit(r)) for r in labels]
     )
-    labels = F.array(*[F.lit(s) for s in SCRAPE_ORDER])
-    joined = rows.join(latest_before, F.col("receivedAt") == F.col("__arrival"), "inner")
-    return joined.where(F.col("__rank") < F.col("__before")).select(
-        "fileName", "lineNo", "receivedAt", "scoutId", "date",
-        F.get(labels, F.col("__before") - 1).alias("latestEarlierDate"),
+    names = F.array(*[F.lit(label) for label in SCRAPE_ORDER])
+    return (
+        rows.withColumn("__before", before)
+        .where(F.col("__rank") < F.col("__before"))
+        .select(
+            "fileName", "lineNo", "receivedAt", "scoutId", "date",
+            F.get(names, F.col("__before") - 1).alias("latestEarlierDate"),
+        )
     )
 
 
