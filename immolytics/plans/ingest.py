@@ -71,7 +71,7 @@ def run_export_ingest(spark: SparkSession, export: DataFrame, tables: IngestTabl
 
 
 def read_ingested(spark: SparkSession, tables: IngestTables) -> DataFrame:
-    """The typed offer rows written by the ingest, in contract order."""
+    """The typed offer rows written by the ingest, in offer-schema order."""
     return spark.read.parquet(tables.offers).select(*WOHNUNG_NAMES, *META_COLUMNS)
 
 

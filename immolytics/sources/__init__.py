@@ -1,4 +1,4 @@
-"""Readers for the input datasets and their column contracts."""
+"""Readers for the input datasets and their column layouts."""
 
 from immolytics.sources.schemas import (
     AREA_POSITIONS,

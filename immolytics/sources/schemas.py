@@ -1,4 +1,4 @@
-"""Column contracts of the three input datasets.
+"""Column layouts of the three input datasets.
 
 The report binds columns by name; the record extractors bind by position
 (0-based) into fixed shapes.  Both views are kept here so that the schema

@@ -13,7 +13,7 @@ import pytest
 from immolytics.plans import ingest
 from immolytics.sources.export_csv import parse_records
 from immolytics.sources.schemas import WOHNUNG_NAMES
-from tests.export_reference import check_record, split_record
+from tests.brute_force_csv import check_record, split_record
 
 
 def expected(path):
