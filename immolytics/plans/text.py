@@ -32,7 +32,8 @@ PROFILE_COLUMNS = [
     "scoutId", "pricetrend", "cleansedRent", "totalRent", "serviceCharge", "baseRent",
     "description", "wordMap", "totalWordCount", "state", "region2", "region3",
 ]
-AMENITY_TERMS = ["terrasse", "haustiere"]
+# Description words of the amenity flags and the flag each one sets.
+AMENITY_TERMS = [("terrasse", "Terrasse"), ("haustiere", "Haustiere")]
 KEYWORD_TERMS = ["terrasse", "haustiere", "Villa"]
 VILLA = "Villa"
 
@@ -116,8 +117,7 @@ def description_amenities(spark: SparkSession, data_dir: str) -> DataFrame:
     return w.select(
         "scoutId",
         F.when(F.col("description").isNotNull(), F.size(tokens)).cast("int").alias("tokenCount"),
-        has_token(tokens, "terrasse").alias("Terrasse"),
-        has_token(tokens, "haustiere").alias("Haustiere"),
+        *[has_token(tokens, term).alias(name) for term, name in AMENITY_TERMS],
     )
 
 

@@ -76,3 +76,11 @@ def current_offers(spark: SparkSession, offers: DataFrame, log_path: str) -> Dat
     logged = BatchLog(log_path).read(spark, ingested_schema())
     return upsert_offers(offers, logged.select(*[f.name for f in ingested_schema().fields]))
 
+
+
+def compact_offers(spark: SparkSession, offers: DataFrame, log_path: str, out_path: str) -> DataFrame:
+    """Write the current offer table (``offers`` merged with the batch log)
+    as a new snapshot at ``out_path`` and return it; later merges can start
+    from the snapshot with a fresh log."""
+    current_offers(spark, offers, log_path).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
