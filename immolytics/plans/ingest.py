@@ -170,12 +170,15 @@ def late_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
     first_seen = rows.select(
         F.array(*[F.min(F.when(F.col("__rank") == r, F.col("receivedAt"))) for r in labels])
     ).scalar()
+    # The subquery is attached through a one-row generator so that it is
+    # referenced, and executed, once.
+    with_firsts = rows.select(*rows.columns, F.inline_outer(F.array(F.struct(first_seen.alias("__firsts")))))
     before = F.greatest(
-        *[F.when(F.col("receivedAt") > F.get(first_seen, r - 1), F.lit(r)) for r in labels]
+        *[F.when(F.col("receivedAt") > F.get(F.col("__firsts"), r - 1), F.lit(r)) for r in labels]
     )
     names = F.array(*[F.lit(label) for label in SCRAPE_ORDER])
     return (
-        rows.withColumn("__before", before)
+        with_firsts.withColumn("__before", before)
         .where(F.col("__rank") < F.col("__before"))
         .select(
             "fileName", "lineNo", "receivedAt", "scoutId", "date",
