@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from immolytics.functions.scrapes import SCRAPE_ORDER, scrape_rank
-from immolytics.sources.export_csv import META_COLUMNS, parse_records, rejected_records, valid_offers
-from immolytics.sources.schemas import WOHNUNG_NAMES
+from immolytics.sources.export_csv import parse_records, rejected_records, valid_offers
+from immolytics.sources.schemas import WOHNUNG_NAMES, wohnung_struct
 from immolytics.sources.tables import (
     dataset_path,
     read_offer_export,
@@ -36,25 +36,42 @@ COMMIT_SCHEMA = T.StructType([T.StructField("fileName", T.StringType())])
 
 
 class IngestTables:
-    """Locations of the ingest's output tables under one folder."""
+    """Locations of the ingest's output under one folder.
+
+    All records go to one table partitioned by ``status`` and then by
+    ``fileName``, written in a single pass: ``status=valid`` is the typed
+    offer table and ``status=rejected`` the quarantine.
+    """
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
-        self.offers = self.root + "/offers"
-        self.quarantine = self.root + "/quarantine"
+        self.records = self.root + "/records"
+        self.offers = self.records + "/status=valid"
+        self.quarantine = self.records + "/status=rejected"
         self.commits = self.root + "/_committed_files"
 
 
 def ingest_files(parsed: DataFrame, tables: IngestTables) -> None:
-    """Write the parsed records of some files: each file's partitions of
-    the offer and quarantine tables are replaced, not appended to."""
-    for frame, path in ((valid_offers(parsed), tables.offers), (rejected_records(parsed), tables.quarantine)):
-        (
-            frame.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("fileName")
-            .parquet(path)
-        )
+    """Write the parsed records of some files: each file's partitions are
+    replaced, not appended to, so rewriting a file never duplicates rows."""
+    valid = F.col("valid")
+    rows = parsed.select(
+        "lineId",
+        *[F.when(valid, F.col(c)).alias(c) for c in WOHNUNG_NAMES],
+        F.when(~valid, F.col("record")).alias("record"),
+        "reason",
+        "badColumn",
+        "lineNo",
+        "receivedAt",
+        "fileName",
+        F.when(valid, F.lit("valid")).otherwise(F.lit("rejected")).alias("status"),
+    )
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("status", "fileName")
+        .parquet(tables.records)
+    )
 
 
 def run_export_ingest(spark: SparkSession, export: DataFrame, tables: IngestTables) -> None:
@@ -65,19 +82,45 @@ def run_export_ingest(spark: SparkSession, export: DataFrame, tables: IngestTabl
     if pending_files.isEmpty():
         return
     pending = export.join(pending_files, "fileName", "left_semi")
-    parsed = parse_records(pending)
-    ingest_files(parsed, tables)
+    ingest_files(parse_records(pending), tables)
     pending_files.write.mode("append").parquet(tables.commits)
 
 
+def ingested_schema() -> T.StructType:
+    """Schema of the typed offer rows with their file metadata."""
+    return T.StructType(
+        [
+            *wohnung_struct().fields,
+            T.StructField("fileName", T.StringType()),
+            T.StructField("lineNo", T.LongType()),
+            T.StructField("receivedAt", T.TimestampType()),
+        ]
+    )
+
+
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("lineId", T.LongType()),
+        T.StructField("fileName", T.StringType()),
+        T.StructField("lineNo", T.LongType()),
+        T.StructField("receivedAt", T.TimestampType()),
+        T.StructField("record", T.StringType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("badColumn", T.StringType()),
+    ]
+)
+
+
 def read_ingested(spark: SparkSession, tables: IngestTables) -> DataFrame:
     """The typed offer rows written by the ingest, in offer-schema order."""
-    return spark.read.parquet(tables.offers).select(*WOHNUNG_NAMES, *META_COLUMNS)
+    schema = ingested_schema()
+    return read_or_empty(spark, tables.offers, schema).select(*[f.name for f in schema.fields])
 
 
 def read_quarantined(spark: SparkSession, tables: IngestTables) -> DataFrame:
-    return spark.read.parquet(tables.quarantine).select(
-        "lineId", *META_COLUMNS, "record", "reason", "badColumn"
+    """The rejected records written by the ingest."""
+    return read_or_empty(spark, tables.quarantine, QUARANTINE_SCHEMA).select(
+        *[f.name for f in QUARANTINE_SCHEMA.fields]
     )
 
 

@@ -25,10 +25,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from immolytics.operators.parallel import spread
+from immolytics.operators.sizing import maybe_broadcast
 from immolytics.sources.schemas import WOHNUNG_COLUMNS, WOHNUNG_NAMES
 
 # Upper bound of fields read per record; longer records are invalid anyway.
 MAX_FIELDS = 64
+# Most delivered files whose headers are broadcast to the records.
+MAX_BROADCAST_FILES = 100_000
 NULL_TEXT = "NA"
 
 _CSV_OPTIONS = {
@@ -134,9 +137,12 @@ def parse_records(export: DataFrame) -> DataFrame:
         F.filter(fields(F.col("record")), lambda name: name.isNotNull()).alias("__header"),
     )
     data = spread(export.where(F.col("lineNo") > 0))
-    # One header per delivered file; adaptive execution broadcasts this
-    # side at run time when the number of files is small.
-    joined = data.join(headers, data["fileName"] == headers["__file"], "left")
+    # One short header row per delivered file: broadcast after a size check
+    # so that records are not shuffled by file; beyond the limit the join
+    # falls back to a shuffle.
+    joined = data.join(
+        maybe_broadcast(headers, MAX_BROADCAST_FILES), data["fileName"] == headers["__file"], "left"
+    )
     header = F.coalesce(F.col("__header"), F.array(*[F.lit(n) for n in WOHNUNG_NAMES]))
     # Each step runs in a one-row generator and later steps reference its
     # output columns, so every value is computed once per record.  The

@@ -17,9 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from immolytics.plans.ingest import IngestTables, ingest_files, read_ingested, upsert_offers
+from immolytics.plans.ingest import IngestTables, ingest_files, ingested_schema, read_ingested, upsert_offers
 from immolytics.sources.export_csv import parse_records, valid_offers
-from immolytics.sources.schemas import wohnung_struct
 from immolytics.streaming.batches import BatchLog, file_stream, run_available
 
 EXPORT_SCHEMA = T.StructType(
@@ -33,16 +32,6 @@ EXPORT_SCHEMA = T.StructType(
 )
 
 
-def ingested_schema() -> T.StructType:
-    fields = list(wohnung_struct().fields)
-    fields += [
-        T.StructField("fileName", T.StringType()),
-        T.StructField("lineNo", T.LongType()),
-        T.StructField("receivedAt", T.TimestampType()),
-    ]
-    return T.StructType(fields)
-
-
 def stream_export_ingest(
     spark: SparkSession, landing: str, tables: IngestTables, checkpoint: str, files_per_batch: int = 1
 ) -> DataFrame:
