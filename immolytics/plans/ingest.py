@@ -1,11 +1,13 @@
 """Ingestion of delivered CSV exports of apartment offers.
 
 ``run_export_ingest`` turns export records into typed offer rows and a
-quarantine of rejected records, both written as Parquet tables partitioned
-by delivered file.  A file's partitions are replaced as a whole
-(dynamic partition overwrite) and the file is then appended to a commit
-log; a rerun skips committed files and rewrites any file whose previous
-attempt stopped before its commit, so every record lands exactly once.
+quarantine of rejected records, written in one pass as a Parquet table
+partitioned by status and delivered file.  Each write is an attempt that
+becomes visible when its files are committed; a rerun skips committed
+files and writes a new attempt for any file whose earlier attempt stopped
+before its commit, so every record is seen exactly once.
+
+Nothing is overwritten: see ``immolytics.storage.CommittedTable``.
 
 The merge (``upsert_offers``) keeps one row per (scoutId, scrape): the
 export record with the latest arrival (then larger file name, then larger
@@ -29,31 +31,25 @@ from immolytics.sources.tables import (
     read_wohnung,
     require_columns,
 )
-from immolytics.storage import job_dir, read_or_empty
+from immolytics.storage import CommittedTable, fresh_dir, job_dir
 
 EXPORT_COLUMNS = ["lineId", "fileName", "lineNo", "receivedAt", "record"]
-COMMIT_SCHEMA = T.StructType([T.StructField("fileName", T.StringType())])
 
 
 class IngestTables:
-    """Locations of the ingest's output under one folder.
-
-    All records go to one table partitioned by ``status`` and then by
-    ``fileName``, written in a single pass: ``status=valid`` is the typed
-    offer table and ``status=rejected`` the quarantine.
-    """
+    """The ingest's output under one folder: a committed table of all
+    records, partitioned by ``status`` and ``fileName`` and committed per
+    delivered file.  ``status='valid'`` rows form the typed offer table and
+    ``status='rejected'`` rows the quarantine; both come from one pass."""
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
-        self.records = self.root + "/records"
-        self.offers = self.records + "/status=valid"
-        self.quarantine = self.records + "/status=rejected"
-        self.commits = self.root + "/_committed_files"
+        self.table = CommittedTable(self.root + "/records", "fileName", T.StringType())
 
 
-def ingest_files(parsed: DataFrame, tables: IngestTables) -> None:
-    """Write the parsed records of some files: each file's partitions are
-    replaced, not appended to, so rewriting a file never duplicates rows."""
+def ingest_files(parsed: DataFrame, files: DataFrame, tables: IngestTables) -> None:
+    """Write the parsed records of ``files`` (one ``fileName`` column) as a
+    new attempt and commit those files."""
     valid = F.col("valid")
     rows = parsed.select(
         "lineId",
@@ -66,24 +62,18 @@ def ingest_files(parsed: DataFrame, tables: IngestTables) -> None:
         "fileName",
         F.when(valid, F.lit("valid")).otherwise(F.lit("rejected")).alias("status"),
     )
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("status", "fileName")
-        .parquet(tables.records)
-    )
+    tables.table.write(rows, files, partition_by=["status", "fileName"])
 
 
 def run_export_ingest(spark: SparkSession, export: DataFrame, tables: IngestTables) -> None:
     """Ingest every file of ``export`` not yet committed under ``tables``."""
     require_columns(export, EXPORT_COLUMNS, "offer_export")
-    committed = read_or_empty(spark, tables.commits, COMMIT_SCHEMA)
+    committed = tables.table.committed_units(spark).select("fileName")
     pending_files = export.select("fileName").distinct().join(committed, "fileName", "left_anti")
     if pending_files.isEmpty():
         return
     pending = export.join(pending_files, "fileName", "left_semi")
-    ingest_files(parse_records(pending), tables)
-    pending_files.write.mode("append").parquet(tables.commits)
+    ingest_files(parse_records(pending), pending_files, tables)
 
 
 def ingested_schema() -> T.StructType:
@@ -111,17 +101,32 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
+def _records_schema() -> T.StructType:
+    return T.StructType(
+        [
+            T.StructField("lineId", T.LongType()),
+            *wohnung_struct().fields,
+            T.StructField("record", T.StringType()),
+            T.StructField("reason", T.StringType()),
+            T.StructField("badColumn", T.StringType()),
+            T.StructField("lineNo", T.LongType()),
+            T.StructField("receivedAt", T.TimestampType()),
+            T.StructField("fileName", T.StringType()),
+            T.StructField("status", T.StringType()),
+        ]
+    )
+
+
 def read_ingested(spark: SparkSession, tables: IngestTables) -> DataFrame:
     """The typed offer rows written by the ingest, in offer-schema order."""
-    schema = ingested_schema()
-    return read_or_empty(spark, tables.offers, schema).select(*[f.name for f in schema.fields])
+    rows = tables.table.read(spark, _records_schema()).where(F.col("status") == "valid")
+    return rows.select(*[f.name for f in ingested_schema().fields])
 
 
 def read_quarantined(spark: SparkSession, tables: IngestTables) -> DataFrame:
     """The rejected records written by the ingest."""
-    return read_or_empty(spark, tables.quarantine, QUARANTINE_SCHEMA).select(
-        *[f.name for f in QUARANTINE_SCHEMA.fields]
-    )
+    rows = tables.table.read(spark, _records_schema()).where(F.col("status") == "rejected")
+    return rows.select(*[f.name for f in QUARANTINE_SCHEMA.fields])
 
 
 def default_tables(spark: SparkSession, data_dir: str) -> IngestTables:
@@ -236,6 +241,6 @@ def apartment_offer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     offers = read_wohnung(spark, data_dir)
     ingested = valid_offers(parse_records(read_offer_export(spark, data_dir)))
     merged = upsert_offers(offers, ingested)
-    path = job_dir(spark, "offer_upsert", dataset_path(data_dir, "wohnung"), dataset_path(data_dir, "offer_export"))
-    merged.write.mode("overwrite").parquet(path + "/offers")
+    path = fresh_dir(spark, "offer_upsert", dataset_path(data_dir, "wohnung"), dataset_path(data_dir, "offer_export"))
+    merged.write.parquet(path + "/offers")
     return spark.read.parquet(path + "/offers")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -46,3 +47,67 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
+
+
+def fresh_dir(spark: SparkSession, job: str, *inputs: str) -> str:
+    """A new folder for one run of ``job`` under its stable job folder."""
+    return f"{job_dir(spark, job, *inputs)}/run-{uuid.uuid4().hex}"
+
+
+class CommittedTable:
+    """A Parquet table written in attempts, without overwriting anything.
+
+    Rows are written per unit of work (a delivered file, a micro-batch):
+    each write appends the rows under a new ``attempt`` partition and then
+    records (unit, attempt) in a commit table.  Readers see, for every unit,
+    the rows of its first committed attempt only.  An attempt that stopped
+    before its commit is never visible, and a unit written again after a
+    restart is not seen twice, so writes are exactly-once for readers.
+    """
+
+    def __init__(self, root: str, unit: str, unit_type: T.DataType):
+        self.root = root.rstrip("/")
+        self.unit = unit
+        self.unit_type = unit_type
+        self.data = self.root + "/data"
+        self.commits = self.root + "/commits"
+
+    def _commit_schema(self) -> T.StructType:
+        return T.StructType(
+            [
+                T.StructField(self.unit, self.unit_type),
+                T.StructField("attempt", T.StringType()),
+                T.StructField("committedAt", T.TimestampType()),
+            ]
+        )
+
+    def write(self, rows: DataFrame, units: DataFrame, partition_by: list[str] | None = None) -> None:
+        """Append ``rows`` (which carry the unit column) as a new attempt and
+        commit the distinct ``units`` (one column, the unit)."""
+        from pyspark.sql import functions as F
+
+        attempt = uuid.uuid4().hex
+        parts = ["attempt", *(partition_by or [])]
+        rows.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy(*parts).parquet(self.data)
+        units.select(
+            F.col(self.unit).cast(self.unit_type).alias(self.unit),
+            F.lit(attempt).alias("attempt"),
+            F.current_timestamp().alias("committedAt"),
+        ).write.mode("append").parquet(self.commits)
+
+    def committed_units(self, spark: SparkSession) -> DataFrame:
+        """One row per committed unit with its first committed attempt."""
+        from pyspark.sql import functions as F
+
+        commits = read_or_empty(spark, self.commits, self._commit_schema())
+        first = commits.groupBy(self.unit).agg(
+            F.min_by("attempt", F.struct("committedAt", "attempt")).alias("attempt")
+        )
+        return first
+
+    def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        """The visible rows: ``schema`` columns (partition columns included)."""
+        full = T.StructType([*[f for f in schema.fields if f.name != "attempt"], T.StructField("attempt", T.StringType())])
+        data = read_or_empty(spark, self.data, full)
+        visible = data.join(self.committed_units(spark), [self.unit, "attempt"], "left_semi")
+        return visible.select(*[f.name for f in schema.fields])

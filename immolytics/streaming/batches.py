@@ -1,41 +1,35 @@
 """Shared pieces of the streaming jobs.
 
-``BatchLog`` is a Parquet table with one partition per micro-batch.  A batch
-replaces its own partition (dynamic partition overwrite), so when Spark
-replays a batch after a failure the rows are rewritten, not duplicated.
+``BatchLog`` is a committed table with one unit per micro-batch.  When
+Spark replays a batch after a failure, the replay writes a new attempt and
+readers still see the batch's rows once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from immolytics.storage import CommittedTable
+
 
 class BatchLog:
-    """A Parquet table of per-batch rows, partitioned by ``batch``."""
+    """Per-batch rows, committed per micro-batch (``batch`` column)."""
 
     def __init__(self, path: str):
-        self.path = path.rstrip("/")
+        self.table = CommittedTable(path, "batch", T.LongType())
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        (
-            rows.withColumn("batch", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(self.path)
-        )
-
-    def read(self, spark: SparkSession, schema) -> DataFrame:
-        """All logged rows with their ``batch``; empty before the first batch."""
-        from immolytics.storage import read_or_empty
-
-        from pyspark.sql import types as T
+        spark = rows.sparkSession
+        units = spark.createDataFrame([(batch_id,)], "batch bigint")
+        self.table.write(rows.withColumn("batch", F.lit(batch_id).cast("bigint")), units, partition_by=["batch"])
 
+    def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        """All committed rows with their ``batch``; empty before the first batch."""
         fields = [f for f in schema.fields if f.name != "batch"]
-        full = T.StructType([*fields, T.StructField("batch", T.LongType())])
-        return read_or_empty(spark, self.path, full)
+        return self.table.read(spark, T.StructType([*fields, T.StructField("batch", T.LongType())]))
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:

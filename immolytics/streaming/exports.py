@@ -40,7 +40,7 @@ def stream_export_ingest(
     source = file_stream(spark, landing, EXPORT_SCHEMA, files_per_batch)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest_files(parse_records(batch), tables)
+        ingest_files(parse_records(batch), batch.select("fileName").distinct(), tables)
 
     run_available(source.writeStream.foreachBatch(each_batch), checkpoint)
     return read_ingested(spark, tables)
@@ -69,7 +69,7 @@ def current_offers(spark: SparkSession, offers: DataFrame, log_path: str) -> Dat
 
 def compact_offers(spark: SparkSession, offers: DataFrame, log_path: str, out_path: str) -> DataFrame:
     """Write the current offer table (``offers`` merged with the batch log)
-    as a new snapshot at ``out_path`` and return it; later merges can start
-    from the snapshot with a fresh log."""
-    current_offers(spark, offers, log_path).write.mode("overwrite").parquet(out_path)
+    as a new snapshot at ``out_path`` (which must not exist yet) and return
+    it; later merges can start from the snapshot with a fresh log."""
+    current_offers(spark, offers, log_path).write.parquet(out_path)
     return spark.read.parquet(out_path)

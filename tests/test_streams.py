@@ -42,3 +42,20 @@ def test_offer_merge_and_compaction(spark, data_root, scratch):
     assert spark_rows(merged) == want
     snapshot = exports.compact_offers(spark, base, f"{scratch}/log", f"{scratch}/snapshot")
     assert spark_rows(snapshot) == want
+
+
+def test_uncommitted_attempt_is_invisible(spark, scratch):
+    from pyspark.sql import types as T
+
+    from immolytics.storage import CommittedTable
+
+    table = CommittedTable(f"{scratch}/t", "unit", T.StringType())
+    schema = T.StructType([T.StructField("unit", T.StringType()), T.StructField("v", T.LongType())])
+    rows = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], schema)
+    # An attempt whose commit never happened, as after a crash mid-write.
+    rows.withColumn("attempt", F.lit("crashed")).write.partitionBy("attempt").parquet(table.data)
+    assert table.read(spark, schema).count() == 0
+    table.write(rows, rows.select("unit").distinct())
+    table.write(rows.where("unit = 'a'"), rows.select("unit").where("unit = 'a'").distinct())
+    got = sorted(tuple(r) for r in table.read(spark, schema).collect())
+    assert got == [("a", 1), ("a", 2), ("b", 3)]
