@@ -25,7 +25,7 @@ from immolytics.functions.flags import lenient_true
 from immolytics.functions.tokens import word_map
 from immolytics.operators.lookup import distinct_areas
 from immolytics.operators.sizing import DEFAULT_BROADCAST_ROWS, fits_broadcast
-from immolytics.operators.stats import group_statistics, rows_at_extremes
+from immolytics.operators.stats import rows_at_extremes
 from immolytics.operators.words import word_entries
 from immolytics.plans.report import LISTING_COLUMNS, REPORT_COLUMNS, build_apartment_listings
 from immolytics.plans.text import build_villa_listings, profile_tokens
