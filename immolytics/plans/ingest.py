@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from immolytics.functions.scrapes import SCRAPE_ORDER, scrape_rank
-from immolytics.sources.export_csv import parse_records, rejected_records, valid_offers
+from immolytics.operators.sizing import maybe_broadcast
+from immolytics.sources.export_csv import MAX_BROADCAST_FILES, parse_records, rejected_records, valid_offers
 from immolytics.sources.schemas import WOHNUNG_NAMES, wohnung_struct
 from immolytics.sources.tables import (
     dataset_path,
@@ -72,7 +73,9 @@ def run_export_ingest(spark: SparkSession, export: DataFrame, tables: IngestTabl
     pending_files = export.select("fileName").distinct().join(committed, "fileName", "left_anti")
     if pending_files.isEmpty():
         return
-    pending = export.join(pending_files, "fileName", "left_semi")
+    # The pending file names are broadcast when few enough, so the records
+    # are not shuffled by file to select them.
+    pending = export.join(maybe_broadcast(pending_files, MAX_BROADCAST_FILES), "fileName", "left_semi")
     ingest_files(parse_records(pending), pending_files, tables)
 
 
