@@ -9,6 +9,7 @@ slots and nothing changes.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 
@@ -17,7 +18,11 @@ def spread(df: DataFrame) -> DataFrame:
     partitions; unchanged otherwise and for streaming frames."""
     if df.isStreaming:
         return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except PySparkException:
+        # Sessions without a local SparkContext (Spark Connect) do not
+        # expose partition counts; the plan is left as it is.
+        return df
+    return df.repartition(slots) if partitions < slots else df
