@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immolytics.functions.scrapes import SCRAPE_ORDER, scrape_rank
+from immolytics.functions.scrapes import scrape_rank
 from immolytics.operators.latest import latest_rows, with_previous
 from immolytics.sources.tables import read_houses, read_wohnung, require_columns
 
@@ -65,10 +65,10 @@ def house_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-__all__ = [
-    "SCRAPE_ORDER",
-    "house_price_changes",
-    "latest_apartment_offers",
+# Jobs of this module, each a function of (spark, data_dir).
+JOBS = [
     "latest_house_ads",
+    "latest_apartment_offers",
     "offer_rent_history",
+    "house_price_changes",
 ]

@@ -247,3 +247,12 @@ def apartment_offer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_dir(spark, "offer_upsert", dataset_path(data_dir, "wohnung"), dataset_path(data_dir, "offer_export"))
     merged.write.parquet(path + "/offers")
     return spark.read.parquet(path + "/offers")
+
+# Jobs of this module, each a function of (spark, data_dir).
+JOBS = [
+    "apartment_export_ingest",
+    "export_quarantine",
+    "export_file_summary",
+    "late_export_records",
+    "apartment_offer_upsert",
+]

@@ -172,3 +172,16 @@ def house_price_per_square_meter_by_state(spark: SparkSession, data_dir: str) ->
         F.min("pricePerSqm").alias("minPricePerSqm"),
         F.max("pricePerSqm").alias("maxPricePerSqm"),
     )
+
+# Jobs of this module, each a function of (spark, data_dir).
+JOBS = [
+    "multi_state_postal_codes",
+    "unmatched_postal_codes",
+    "state_listing_counts",
+    "state_amenity_counts",
+    "postal_code_rent_stats",
+    "city_rent_extremes",
+    "scrape_rent_stats",
+    "rent_per_square_meter_by_state",
+    "house_price_per_square_meter_by_state",
+]

@@ -134,3 +134,14 @@ def postal_code_house_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.join(states, "postalCode", "inner").select(
         "postalCode", "houses", "housesWithTerrace", "states"
     )
+
+# Jobs of this module, each a function of (spark, data_dir).
+JOBS = [
+    "area_records",
+    "areas_by_postal_code",
+    "house_records",
+    "houses_by_postal_code",
+    "postal_code_groups",
+    "postal_code_preview",
+    "postal_code_house_summary",
+]

@@ -73,3 +73,9 @@ def house_flag_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.where(strict_true(F.col("value")) != lenient_true(F.col("value"))).select(
         "Objekt_ID", "Erfasst_am", "column", "value"
     )
+
+# Jobs of this module, each a function of (spark, data_dir).
+JOBS = [
+    "input_schema_check",
+    "house_flag_disagreements",
+]

@@ -207,3 +207,18 @@ def state_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
         stats = group_statistics(listings, "state", STATE_MEASURES)
         parts.append(stats.select(F.lit(source).alias("source"), "state", "listings", *STAT_COLUMNS))
     return parts[0].unionByName(parts[1])
+
+# Jobs of this module, each a function of (spark, data_dir).
+JOBS = [
+    "area_lookup",
+    "house_columns",
+    "house_listings",
+    "apartment_listings",
+    "house_state_stats",
+    "apartment_state_stats",
+    "house_price_extremes",
+    "apartment_rent_extremes",
+    "state_extremes_report",
+    "state_extremes_count",
+    "state_statistics",
+]

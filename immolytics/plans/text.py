@@ -200,3 +200,20 @@ def approx_distinct_words_by_state(spark: SparkSession, data_dir: str, rsd: floa
     rows = _state_tokens(read_wohnung(spark, data_dir))
     words = rows.select("state", F.explode_outer(F.array_distinct("tokens")).alias("word"))
     return words.groupBy("state").agg(F.approx_count_distinct("word", rsd).alias("distinctWords"))
+
+# Jobs of this module, each a function of (spark, data_dir).
+JOBS = [
+    "apartment_profiles",
+    "villa_listings",
+    "description_tokens",
+    "description_amenities",
+    "description_word_counts",
+    "keyword_listings",
+    "corpus_word_frequencies",
+    "state_word_frequencies",
+    "top_words_per_state",
+    "villa_rent_by_state",
+    "keyword_counts_by_state",
+    "approx_corpus_word_frequencies",
+    "approx_distinct_words_by_state",
+]
