@@ -2,10 +2,10 @@
 
 ``latest_rows`` uses ``max_by`` over a struct of all columns, which is
 aggregated partially on the map side: an entity with many versions never
-gathers its raw rows in one task.  ``with_previous`` orders each key's
-distinct versions with a window; rows are first hash-partitioned by the key
-alone, which also satisfies the de-duplication on (key, version), so the
-two steps share one shuffle.
+gathers its raw rows in one task.  ``with_previous`` first removes copies
+with a de-duplication that is aggregated partially on the map side (so a
+group of copies never lands whole in one task) and then orders each key's
+distinct versions with a window.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ def with_previous(
     column and each ``carried`` column, taken from the closest earlier
     version of the same key (NULL for the first), plus ``versions`` (the
     key's number of distinct versions)."""
-    distinct = versions.repartition(key).dropDuplicates([key, version])
+    distinct = versions.dropDuplicates([key, version])
     w = Window.partitionBy(key).orderBy(order)
     prev_name = {c: "previous" + c[0].upper() + c[1:] for c in [version, *carried]}
     return distinct.select(
