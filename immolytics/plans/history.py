@@ -65,10 +65,21 @@ def house_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def offer_picture_count_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relisted offers whose picture count differs from the offer's closest
+    earlier scrape (a sign of a reworked ad); NULL differs from a value."""
+    offers = require_columns(
+        read_wohnung(spark, data_dir), ["scoutId", "date", "pictureCount"], "wohnung"
+    ).select("scoutId", "date", "pictureCount")
+    hist = with_previous(offers, "scoutId", "date", scrape_order(), ["pictureCount"])
+    changed = F.col("previousDate").isNotNull() & ~F.col("pictureCount").eqNullSafe(F.col("previousPictureCount"))
+    return hist.where(changed).select("scoutId", "date", "previousDate", "previousPictureCount", "pictureCount")
+
 # Jobs of this module, each a function of (spark, data_dir).
 JOBS = [
     "latest_house_ads",
     "latest_apartment_offers",
     "offer_rent_history",
     "house_price_changes",
+    "offer_picture_count_changes",
 ]
