@@ -1,9 +1,9 @@
 """Streams over arriving listings: state rent extremes, word frequencies,
 villa alerts and postal-code house counts.
 
-* Rent extremes: each micro-batch stores, per state, its partial
-  statistics (count, sum, maximum, minimum) and its rows at the batch's
-  own extremes.  A row at a state's overall extreme is at its batch's
+* Rent extremes: each micro-batch stores, in one write, per state its
+  partial statistics (count, sum, maximum, minimum) and its rows at the
+  batch's own extremes.  A row at a state's overall extreme is at its batch's
   extreme too, so the final extremes are the stored candidates equal to the
   combined maximum or minimum; rows later surpassed drop out.  Per batch,
   only a few rows per state are stored.
@@ -55,10 +55,19 @@ PARTIAL_SCHEMA = T.StructType(
 )
 
 
+BATCH_ROW_SCHEMA = T.StructType(
+    [T.StructField("kind", T.StringType())]
+    + [f for f in PARTIAL_SCHEMA.fields]
+    + [f for f in LISTING_SCHEMA.fields if f.name != "state"]
+)
+
+
 class RentExtremeTables:
+    """Per-batch partial statistics and candidate rows, in one batch log
+    (``kind`` is 'partial' or 'candidate')."""
+
     def __init__(self, root: str):
-        self.partials = BatchLog(root.rstrip("/") + "/partials")
-        self.candidates = BatchLog(root.rstrip("/") + "/candidates")
+        self.batches = BatchLog(root.rstrip("/") + "/batches")
 
 
 def stream_state_rent_extremes(
@@ -80,11 +89,13 @@ def stream_state_rent_extremes(
             F.max("rent").alias("stateRentMax"),
             F.min("rent").alias("stateRentMin"),
         )
-        tables.partials.write(partial, batch_id)
         candidates = rows_at_extremes(
             listings, partial, "state", "rent", "stateRentMax", "stateRentMin", broadcast=small
         ).select(*LISTING_COLUMNS)
-        tables.candidates.write(candidates, batch_id)
+        rows = partial.withColumn("kind", F.lit("partial")).unionByName(
+            candidates.withColumn("kind", F.lit("candidate")), allowMissingColumns=True
+        )
+        tables.batches.write(rows.select(*[f.name for f in BATCH_ROW_SCHEMA.fields]), batch_id)
         listings.unpersist()
 
     run_available(source.writeStream.foreachBatch(each_batch), checkpoint)
@@ -93,7 +104,8 @@ def stream_state_rent_extremes(
 
 def state_rent_extremes(spark: SparkSession, tables: RentExtremeTables) -> DataFrame:
     """Combine the stored partial statistics and candidates."""
-    partials = tables.partials.read(spark, PARTIAL_SCHEMA)
+    logged = tables.batches.read(spark, BATCH_ROW_SCHEMA)
+    partials = logged.where(F.col("kind") == "partial")
     stats = partials.groupBy("state").agg(
         F.lit(0.0).alias("statePurchasePriceAverage"),
         F.lit(0.0).alias("statePurchasePriceMax"),
@@ -102,7 +114,7 @@ def state_rent_extremes(spark: SparkSession, tables: RentExtremeTables) -> DataF
         F.max("stateRentMax").alias("stateRentMax"),
         F.min("stateRentMin").alias("stateRentMin"),
     )
-    candidates = tables.candidates.read(spark, LISTING_SCHEMA).drop("batch")
+    candidates = logged.where(F.col("kind") == "candidate").select(*LISTING_COLUMNS)
     return rows_at_extremes(
         candidates, stats, "state", "rent", "stateRentMax", "stateRentMin", broadcast=True
     ).select(*REPORT_COLUMNS)
