@@ -10,6 +10,8 @@ Everything is a row-wise Spark expression: no shuffle, no Python in tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,14 +21,14 @@ SPACE = "[ \\t-\\r]+"
 SYMBOLS = "[#*$%&|<>]+"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 
-# Rule name -> failing condition over the measures.  A rule's bit is its
-# position here: append new rules, never reorder.
+# Rule name -> whether a document with these measures fails.  A rule's bit is
+# its position here: append new rules, never reorder.
 RULES = {
-    "few_words": "n_words < 50",
-    "repeated_words": "100 * n_repeat_words > 50 * n_words",
-    "symbols": "10 * n_symbols > n_words",
-    "repeated_lines": "2 * n_dup_lines > n_lines",
-    "word_length": "word_chars < 2 * n_words or word_chars > 15 * n_words",
+    "few_words": lambda m: m["n_words"] < 50,
+    "repeated_words": lambda m: 100 * m["n_repeat_words"] > 50 * m["n_words"],
+    "symbols": lambda m: 10 * m["n_symbols"] > m["n_words"],
+    "repeated_lines": lambda m: 2 * m["n_dup_lines"] > m["n_lines"],
+    "word_length": lambda m: (m["word_chars"] < 2 * m["n_words"]) | (m["word_chars"] > 15 * m["n_words"]),
 }
 BASE = ("few_words", "repeated_words")
 POLICIES = {"base": BASE, "2024-1": (*BASE, "symbols"), "2024-2": tuple(RULES)}
@@ -104,13 +106,13 @@ def with_ledger(documents: DataFrame, text: str = "text", ledger: str = "ledger"
     """``documents`` with a struct column ``ledger``: the measures of the
     text and ``failed``, the bits of the rules it fails.  All other columns
     stay; a column already called ``ledger`` is replaced."""
-    measured = documents.withColumn(ledger, measures(F.col(f"`{text}`")))
-    failed = F.lit(0).cast("bigint")
-    for bit, rule in enumerate(RULES.values()):
-        for name in MEASURES:
-            rule = rule.replace(name, f"`{ledger}`.{name}")
-        failed = failed.bitwiseOR(F.when(F.expr(rule), F.lit(1 << bit)).otherwise(F.lit(0)).cast("bigint"))
-    return measured.withColumn(ledger, F.col(f"`{ledger}`").withField("failed", failed))
+    return documents.withColumn(ledger, let(measures(F.col(f"`{text}`")), _entry))
+
+
+def _entry(measured: Column) -> Column:
+    bits = [F.when(fails(measured), F.lit(1 << i)).otherwise(F.lit(0)) for i, fails in enumerate(RULES.values())]
+    failed = reduce(Column.bitwiseOR, bits).cast("bigint")
+    return F.struct(*[measured[m].alias(m) for m in MEASURES], failed.alias("failed"))
 
 
 def passes(failed: Column, policy: str = CURRENT) -> Column:
