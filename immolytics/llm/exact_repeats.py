@@ -36,7 +36,7 @@ from immolytics.storage import fresh_dir
 WINDOW = 13
 # The longest block of which every window holds a whole one, wherever it starts.
 BLOCK = (WINDOW + 1) // 2
-PACK_BYTES = 4_000_000
+PACK_BYTES = 2_000_000
 # Words whose runs are compared in one group.
 GROUP_WORDS = 1_000_000
 LAST = np.iinfo(np.int64).max
