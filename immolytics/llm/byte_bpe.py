@@ -7,7 +7,9 @@ bytes.  A token may hold a part of a character; decoding therefore joins the
 bytes of all tokens before reading them as UTF-8.
 
 The vocabulary is read once, where the job is started, and sent to the
-tasks, which encode Arrow batches a few texts at a time.
+tasks, which encode Arrow batches a few texts at a time.  The pieces of a text
+are encoded separately and most of them come again, so a process remembers
+the ids of recent pieces.
 """
 
 from __future__ import annotations
@@ -17,8 +19,11 @@ import hashlib
 import json
 import os
 from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -30,6 +35,10 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # Characters encoded in one call of the library.
 CHUNK = 1_000_000
+# Different pieces whose ids a process remembers.
+REMEMBERED = 400_000
+
+_PIECES = regex.compile(PATTERN)
 
 
 def byte_characters() -> list[str]:
@@ -40,6 +49,9 @@ def byte_characters() -> list[str]:
     return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
+_WRITTEN = dict(enumerate(byte_characters()))
+
+
 class ByteBpe:
     """A vocabulary as the tokenizers library takes it.  Only the definition
     is sent to tasks; each process builds the tokenizer when first used."""
@@ -53,13 +65,10 @@ class ByteBpe:
             for i in range(1, len(token))
             if token[:i] in ranks and token[i:] in ranks
         ]
-        split = {"type": "Split", "pattern": {"Regex": PATTERN}, "behavior": "Isolated", "invert": False}
-        level = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": False, "use_regex": False}
-        model = {"type": "BPE", "ignore_merges": True, "vocab": {written[t]: r for t, r in ranks.items()}, "merges": merges}
-        self.definition = json.dumps(
-            {"version": "1.0", "pre_tokenizer": {"type": "Sequence", "pretokenizers": [split, level]}, "model": model}
-        )
-        self._ready = None
+        vocabulary = {written[t]: r for t, r in ranks.items()}
+        model = {"type": "BPE", "ignore_merges": True, "vocab": vocabulary, "merges": merges}
+        self.definition = json.dumps({"version": "1.0", "model": model})
+        self._ready, self._known = None, {}
 
     @classmethod
     def from_file(cls, path: str) -> ByteBpe:
@@ -68,7 +77,7 @@ class ByteBpe:
             return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
     def __getstate__(self) -> dict:
-        return {"definition": self.definition, "_ready": None}
+        return {"definition": self.definition, "_ready": None, "_known": {}}
 
     def _tokenizer(self) -> tuple[Tokenizer, dict[int, bytes]]:
         if self._ready is None:
@@ -79,21 +88,39 @@ class ByteBpe:
             self._ready = tokenizer, tokens
         return self._ready
 
-    def encode(self, texts: list[str]) -> Iterator[list[int]]:
+    def _learn(self, pieces: list[str]) -> None:
+        """Encodes some pieces in one call and remembers their ids as bytes."""
+        written = [piece.encode().decode("latin-1").translate(_WRITTEN) for piece in pieces]
+        encoding = self._tokenizer()[0].encode(written, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoding.ids, np.int32).tobytes()
+        ends = 4 * np.cumsum(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(pieces)))
+        self._known.update(zip(pieces, (ids[i:j] for i, j in zip([0, *ends.tolist()], ends.tolist()))))
+
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The token ids of each text."""
-        tokenizer, _ = self._tokenizer()
         for chunk in chunks(texts):
-            for encoding in tokenizer.encode_batch_fast(chunk, add_special_tokens=False):
-                yield encoding.ids
+            split = [_PIECES.findall(text) for text in chunk]
+            pieces = set(chain.from_iterable(split))
+            if len(self._known) + len(pieces) > REMEMBERED:
+                self._known.clear()
+            if new := list(pieces.difference(self._known)):
+                self._learn(new)
+            for own in split:
+                yield np.frombuffer(b"".join(map(self._known.__getitem__, own)), np.int32)
 
     def offsets(self, text: str) -> list[tuple[int, int]]:
-        """Where each token lies in the text, in characters.  Tokens that
-        hold parts of one character all name that character."""
-        return self._tokenizer()[0].encode(text, add_special_tokens=False).offsets
-
-    def decode(self, ids: list[int]) -> bytes:
+        """Where each token of the text starts and ends, in characters.  Tokens
+        that hold parts of one character all name that character."""
+        tokens = self._tokenizer()[1]
+        ids = next(self.encode([text])).tolist()
+        ends = np.cumsum([0, *(len(tokens[i]) for i in ids)])
+        begins = np.frombuffer(text.encode(), np.uint8) & 0xC0 != 0x80
+        character = np.cumsum(begins) - 1
+        return [(int(character[i]), int(character[j - 1]) + 1) for i, j in zip(ends, ends[1:])]
+
+    def decode(self, ids: np.ndarray) -> bytes:
         """The bytes of the tokens, joined."""
-        return b"".join(map(self._tokenizer()[1].__getitem__, ids))
+        return b"".join(map(self._tokenizer()[1].__getitem__, ids.tolist()))
 
 
 def chunks(texts: list[str]) -> Iterator[list[str]]:
@@ -115,7 +142,9 @@ def encoder(spark: SparkSession, bpe: ByteBpe):
     shared = spark.sparkContext.broadcast(bpe)
 
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array(shared.value.encode([t or "" for t in texts.to_pylist()]), pa.list_(pa.int32()))
+        ids = list(shared.value.encode([t or "" for t in texts.to_pylist()]))
+        ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+        return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *ids]))
 
     return F.arrow_udf(encode, "array<int>").asNondeterministic()
 
@@ -126,7 +155,8 @@ def decoder(spark: SparkSession, bpe: ByteBpe):
     shared = spark.sparkContext.broadcast(bpe)
 
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.array([shared.value.decode(i.as_py() or []).decode("utf-8", "replace") for i in ids], pa.string())
+        values = (i.values.to_numpy() if i.is_valid else np.zeros(0, np.int32) for i in ids)
+        return pa.array([shared.value.decode(v).decode("utf-8", "replace") for v in values], pa.string())
 
     return F.arrow_udf(decode, "string").asNondeterministic()
 
@@ -143,7 +173,7 @@ def round_trip(spark: SparkSession, bpe: ByteBpe):
         numbers = _Numbers()
         rows = []
         for ids in shared.value.encode([t or "" for t in texts.to_pylist()]):
-            listed = ",".join(map(numbers.__getitem__, ids)).encode()
+            listed = ",".join(map(numbers.__getitem__, ids.tolist())).encode()
             decoded = shared.value.decode(ids)
             rows.append((len(ids), hashlib.sha256(listed).hexdigest(), hashlib.sha256(decoded).hexdigest()))
         columns = zip(*rows) if rows else ([], [], [])
