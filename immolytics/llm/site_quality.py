@@ -54,7 +54,7 @@ def features(text: Column) -> Column:
 def fit(inputs: np.ndarray, good: np.ndarray) -> np.ndarray:
     """Weights of a logistic regression, the constant last, by Newton's
     method with a light ridge.  Without any rows all weights are zero."""
-    inputs = np.hstack([inputs.reshape(len(good), -1), np.ones((len(good), 1))])
+    inputs = np.hstack([inputs.reshape(len(good), len(FEATURES)), np.ones((len(good), 1))])
     weights = np.zeros(inputs.shape[1])
     for _ in range(30):
         guess = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
@@ -124,7 +124,6 @@ def with_site_quality(
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
     rows = measured.join(maybe_broadcast(known, SAMPLE), "doc_id").select("x", "quality").collect()
     weights = fit(np.array([r["x"] for r in rows]), np.array([r["quality"] for r in rows], float)).tolist()
-    weights = weights if len(weights) > 1 else [0.0] * (len(FEATURES) + 1)
 
     logit = lambda p: F.log(p / (1 - p))
     odds = sum((F.col("x")[i] * w for i, w in enumerate(weights[:-1])), F.lit(weights[-1]))

@@ -5,7 +5,8 @@ together are split into words ("cheappills" into "cheap" and "pills") by the
 most probable segmentation under word frequencies, and multinomial naive
 Bayes scores the words of host and path.
 
-The frequencies are those of the words in all addresses.  Naive Bayes learns
+The frequencies are those of words that stand alone in some address: parts of
+paths and of names with hyphens.  Naive Bayes learns
 from addresses that contain a seed word of an unwanted topic, so it also
 learns the words that keep them company.
 """
@@ -128,7 +129,9 @@ def with_verdict(pages: DataFrame, url: str = "url", rules: dict[str, str] = RUL
     host, path = host_and_path(F.col(f"`{url}`"))
     parts = pages.select(host.alias("_host"), path.alias("_path"))
 
-    names = F.split(F.lower(F.concat_ws("/", "_host", "_path")), "[^\\p{L}]+")
+    # A part of a host without a hyphen may be several words written together.
+    apart = F.regexp_replace("_host", r"(?<![^.])[^.-]+(?![^.])", "")
+    names = F.split(F.lower(F.concat_ws("/", apart, "_path")), "[^\\p{L}]+")
     counted = parts.select(F.explode(names).alias("word")).where("word <> ''").groupBy("word").count()
     frequent = counted.orderBy(F.desc("count"), "word").limit(WORDS).collect()
     counts = dict.fromkeys(seeds, 1) | {r["word"]: r["count"] for r in frequent}
