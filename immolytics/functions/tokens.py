@@ -44,6 +44,13 @@ def has_token(tokens: Column, term: str) -> Column:
     return F.coalesce(F.array_contains(tokens, F.lit(term)), F.lit(False))
 
 
+def has_word(text: Column, word: str) -> Column:
+    """Whether one of the words of ``text``, split at single spaces, equals
+    ``word`` (not empty, without spaces); false for NULL.  The same as
+    ``has_token`` of ``split_all``, without building the tokens."""
+    return F.coalesce(F.contains(F.concat(F.lit(" "), text, F.lit(" ")), F.lit(f" {word} ")), F.lit(False))
+
+
 # Word map of an array of tokens in one expression: sort the tokens, find
 # where each run of equal tokens ends, and turn the run ends into
 # (token, run length) entries.  Each intermediate result is bound through a

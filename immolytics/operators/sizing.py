@@ -2,9 +2,9 @@
 
 A side is broadcast only after its row count is known to be under a limit.
 The check runs ``limit(n + 1).count()``, which stops reading once the limit
-is exceeded, and is remembered per logical plan for the session, so a
-lookup shared by several jobs is counted once.  Beyond the limit the caller
-falls back to a shuffle join (with adaptive execution free to re-plan it).
+is exceeded, and is made afresh for every job, because tables grow.  Beyond the
+limit the caller falls back to a shuffle join (with adaptive execution free to
+re-plan it).
 """
 
 from __future__ import annotations
@@ -16,15 +16,10 @@ from pyspark.sql import functions as F
 # row keep a million rows well below typical broadcast size limits.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
-_known_small: dict[tuple[int, int], bool] = {}
-
 
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows (bounded, cached check)."""
-    key = (df.semanticHash(), max_rows)
-    if key not in _known_small:
-        _known_small[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _known_small[key]
+    """Whether ``df`` has at most ``max_rows`` rows (bounded check)."""
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

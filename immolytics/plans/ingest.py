@@ -11,9 +11,12 @@ Nothing is overwritten: see ``immolytics.storage.CommittedTable``.
 
 The merge (``upsert_offers``) keeps one row per (scoutId, scrape): the
 export record with the latest arrival (then larger file name, then larger
-line) replaces the stored offer.  It is a ``max_by`` aggregation, which is
-associative, so merging files one by one or all at once gives the same
-table, and applying the same input twice changes nothing.
+line) replaces the stored offer.  Merged rows keep the delivery they came
+from, so merging files one by one, in any order, or all at once gives the
+same table, and applying the same input twice changes nothing.
+
+``OfferTable`` is the lasting offer table: each merge adds the offers of new
+deliveries and leaves stored ones untouched; readers see the merged rows.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from immolytics.functions.scrapes import SCRAPE_ORDER, scrape_rank
+from immolytics.operators.parallel import spread
 from immolytics.operators.sizing import maybe_broadcast
 from immolytics.sources.export_csv import MAX_BROADCAST_FILES, parse_records, rejected_records, valid_offers
 from immolytics.sources.schemas import WOHNUNG_NAMES, wohnung_struct
@@ -32,7 +36,7 @@ from immolytics.sources.tables import (
     read_wohnung,
     require_columns,
 )
-from immolytics.storage import CommittedTable, fresh_dir, job_dir
+from immolytics.storage import CommittedTable, job_dir
 
 EXPORT_COLUMNS = ["lineId", "fileName", "lineNo", "receivedAt", "record"]
 
@@ -75,8 +79,8 @@ def run_export_ingest(spark: SparkSession, export: DataFrame, tables: IngestTabl
         return
     # The pending file names are broadcast when few enough, so the records
     # are not shuffled by file to select them.
-    pending = export.join(maybe_broadcast(pending_files, MAX_BROADCAST_FILES), "fileName", "left_semi")
-    ingest_files(parse_records(pending), pending_files, tables)
+    pending = spread(export).join(maybe_broadcast(pending_files, MAX_BROADCAST_FILES), "fileName", "left_semi")
+    ingest_files(parse_records(pending, spread_rows=False), pending_files, tables)
 
 
 def ingested_schema() -> T.StructType:
@@ -136,30 +140,46 @@ def default_tables(spark: SparkSession, data_dir: str) -> IngestTables:
     return IngestTables(job_dir(spark, "export_ingest", dataset_path(data_dir, "offer_export")))
 
 
+DELIVERY = {"receivedAt": "timestamp", "fileName": "string", "lineNo": "bigint"}
+
+
+def merge_deliveries(offers: DataFrame, ingested: DataFrame) -> DataFrame:
+    """One row per (scoutId, date) of either input, with the delivery it came
+    from: the latest delivery wins, and any wins over an offer that has none.
+    ``offers`` may carry the delivery columns of an earlier merge.  Ingest
+    rows with NULL scoutId or date are ignored."""
+    known = [F.col(c) if c in offers.columns else F.lit(None).cast(kind).alias(c) for c, kind in DELIVERY.items()]
+    incoming = ingested.where(F.col("scoutId").isNotNull() & F.col("date").isNotNull())
+    columns = [*WOHNUNG_NAMES, *DELIVERY]
+    both = offers.select(*WOHNUNG_NAMES, *known).unionByName(incoming.select(*columns))
+    picked = both.groupBy("scoutId", "date").agg(F.max_by(F.struct(*columns), F.struct(*DELIVERY)).alias("__row"))
+    return picked.select(*[F.col("__row")[c].alias(c) for c in columns])
+
+
 def upsert_offers(offers: DataFrame, ingested: DataFrame) -> DataFrame:
-    """One row per (scoutId, date) of either input: the latest export
-    record wins over older ones and over the stored offer.  Ingest rows
-    with NULL scoutId or date are ignored."""
-    stored = offers.select(
-        *WOHNUNG_NAMES,
-        F.struct(
-            F.lit(0).alias("incoming"),
-            F.lit(None).cast("timestamp").alias("receivedAt"),
-            F.lit(None).cast("string").alias("fileName"),
-            F.lit(None).cast("bigint").alias("lineNo"),
-        ).alias("__priority"),
-    )
-    incoming = ingested.where(F.col("scoutId").isNotNull() & F.col("date").isNotNull()).select(
-        *WOHNUNG_NAMES,
-        F.struct(
-            F.lit(1).alias("incoming"), F.col("receivedAt"), F.col("fileName"), F.col("lineNo")
-        ).alias("__priority"),
-    )
-    both = stored.unionByName(incoming)
-    picked = both.groupBy("scoutId", "date").agg(
-        F.max_by(F.struct(*WOHNUNG_NAMES), F.col("__priority")).alias("__row")
-    )
-    return picked.select(*[F.col("__row")[c].alias(c) for c in WOHNUNG_NAMES])
+    """The merged offers without their deliveries."""
+    return merge_deliveries(offers, ingested).select(*WOHNUNG_NAMES)
+
+
+class OfferTable:
+    """Offers merged from deliveries, under one folder.  A delivered file is
+    added once, whole, and committed; repeated merges skip it."""
+
+    def __init__(self, root: str):
+        self.deliveries = CommittedTable(root.rstrip("/") + "/deliveries", "fileName", T.StringType())
+
+    def merge(self, export: DataFrame) -> None:
+        """Add the valid offers of all files of ``export`` not merged yet."""
+        merged = self.deliveries.committed_units(export.sparkSession).select("fileName")
+        files = export.select("fileName").distinct().join(merged, "fileName", "left_anti")
+        if files.isEmpty():
+            return
+        new = spread(export).join(maybe_broadcast(files, MAX_BROADCAST_FILES), "fileName", "left_semi")
+        self.deliveries.write(valid_offers(parse_records(new, spread_rows=False)), files)
+
+    def read(self, offers: DataFrame) -> DataFrame:
+        """``offers`` merged with all deliveries, with delivery columns."""
+        return merge_deliveries(offers, self.deliveries.read(offers.sparkSession, ingested_schema()))
 
 
 # -------------------------------------------------------------------- jobs
@@ -239,14 +259,12 @@ def late_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apartment_offer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the ingested exports into the offer table and write the merged
-    table; rerunning with the same input writes the same table."""
-    offers = read_wohnung(spark, data_dir)
-    ingested = valid_offers(parse_records(read_offer_export(spark, data_dir)))
-    merged = upsert_offers(offers, ingested)
-    path = fresh_dir(spark, "offer_upsert", dataset_path(data_dir, "wohnung"), dataset_path(data_dir, "offer_export"))
-    merged.write.parquet(path + "/offers")
-    return spark.read.parquet(path + "/offers")
+    """Merge deliveries not merged yet into the lasting offer table and return
+    it; rerunning with the same input writes nothing."""
+    table = OfferTable(job_dir(spark, "offers", dataset_path(data_dir, "wohnung"), dataset_path(data_dir, "offer_export")))
+    table.merge(read_offer_export(spark, data_dir))
+    return table.read(read_wohnung(spark, data_dir)).select(*WOHNUNG_NAMES)
+
 
 # Jobs of this module, each a function of (spark, data_dir).
 JOBS = [

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from immolytics.functions.amounts import largest_amount
 from immolytics.functions.flags import strict_true
-from immolytics.functions.tokens import has_token, split_all
+from immolytics.functions.tokens import has_word
 from immolytics.operators.lookup import attach_state, distinct_areas
 from immolytics.operators.sizing import DEFAULT_BROADCAST_ROWS, fits_broadcast
 from immolytics.operators.stats import attach_statistics, group_statistics, rows_at_extremes
@@ -81,15 +81,15 @@ def build_house_listings(houses: DataFrame, areas: DataFrame, max_broadcast_rows
 
 
 def build_apartment_listings(
-    wohnung: DataFrame, areas: DataFrame, max_broadcast_rows: int
+    wohnung: DataFrame, areas: DataFrame, max_broadcast_rows: int, flags: bool = True
 ) -> DataFrame:
     """Apartments in the listing shape: rent is the largest of the three
     amounts, the purchase price 0.0, rooms as text ('2.0'), and terrace and
-    pets from exact lower-case description tokens."""
+    pets from exact lower-case description tokens.  Without ``flags`` the
+    description stays instead, for callers that first choose a few rows."""
     require_columns(wohnung, APARTMENT_INPUTS, "wohnung")
     joined = attach_state(wohnung.select(*APARTMENT_INPUTS), F.col("geo_plz"), areas, max_broadcast_rows)
-    words = split_all(F.col("description"))
-    return joined.select(
+    listings = joined.select(
         "postalCode",
         "state",
         largest_amount(F.col("totalRent"), F.col("serviceCharge"), F.col("baseRent"))
@@ -98,9 +98,17 @@ def build_apartment_listings(
         F.lit(0.0).alias("purchasePrice"),
         F.col("noRooms").cast("string").alias("Zimmer"),
         F.col("garden").cast("boolean").alias("Garten"),
-        has_token(words, "terrasse").alias("Terrasse"),
-        has_token(words, "haustiere").alias("Haustiere"),
+        "description",
     )
+    return with_text_flags(listings) if flags else listings
+
+
+def with_text_flags(listings: DataFrame) -> DataFrame:
+    """``listings`` with the terrace and pets flags that their description
+    gives instead of the description."""
+    words = {"Terrasse": "terrasse", "Haustiere": "haustiere"}
+    flags = {name: has_word(F.col("description"), word) for name, word in words.items()}
+    return listings.withColumns(flags).drop("description")
 
 
 class ReportInputs:
@@ -112,16 +120,16 @@ class ReportInputs:
         self.data_dir = data_dir
         self.max_broadcast_rows = max_broadcast_rows
         self.areas = distinct_areas(read_geodata(spark, data_dir))
-        # States in the listings are a subset of the lookup's states plus
-        # NULL, so per-state results are as small as the lookup.
-        self.small_states = fits_broadcast(self.areas, max_broadcast_rows)
+        # Listings have the lookup's states or NULL, so there are as many
+        # rows of state statistics as different states in the lookup.
+        self.small_states = fits_broadcast(self.areas.select("state").distinct(), max_broadcast_rows)
 
     def houses(self) -> DataFrame:
         return build_house_listings(read_houses(self.spark, self.data_dir), self.areas, self.max_broadcast_rows)
 
-    def apartments(self) -> DataFrame:
+    def apartments(self, flags: bool = True) -> DataFrame:
         return build_apartment_listings(
-            read_wohnung(self.spark, self.data_dir), self.areas, self.max_broadcast_rows
+            read_wohnung(self.spark, self.data_dir), self.areas, self.max_broadcast_rows, flags
         )
 
 
@@ -133,9 +141,8 @@ def with_state_statistics(listings: DataFrame, small_states: bool) -> DataFrame:
 def at_state_extremes(listings: DataFrame, measure: str, small_states: bool) -> DataFrame:
     stats = group_statistics(listings, "state", STATE_MEASURES).drop("listings")
     _, max_col, min_col = STATE_MEASURES[measure]
-    return rows_at_extremes(
-        listings, stats, "state", measure, max_col, min_col, broadcast=small_states
-    ).select(*REPORT_COLUMNS)
+    rows = rows_at_extremes(listings, stats, "state", measure, max_col, min_col, broadcast=small_states)
+    return (with_text_flags(rows) if "description" in rows.columns else rows).select(*REPORT_COLUMNS)
 
 
 # -------------------------------------------------------------------- jobs
@@ -182,7 +189,7 @@ def house_price_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 def apartment_rent_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apartments at their state's highest or lowest rent."""
     inputs = ReportInputs(spark, data_dir)
-    return at_state_extremes(inputs.apartments(), "rent", inputs.small_states)
+    return at_state_extremes(inputs.apartments(flags=False), "rent", inputs.small_states)
 
 
 def state_extremes_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +197,7 @@ def state_extremes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     table; no column tells the parts apart."""
     inputs = ReportInputs(spark, data_dir)
     houses = at_state_extremes(inputs.houses(), "purchasePrice", inputs.small_states)
-    apartments = at_state_extremes(inputs.apartments(), "rent", inputs.small_states)
+    apartments = at_state_extremes(inputs.apartments(flags=False), "rent", inputs.small_states)
     return houses.unionByName(apartments)
 
 

@@ -9,7 +9,7 @@ field is the empty text, and nothing is trimmed.
 
 Records are parsed independently with Spark's CSV parser (``from_csv``), so
 the work is spread over all tasks; each record is bound to its file's
-header by column name.  Only the field count is taken from a quote-aware
+header by column name, whose positions are looked up once per file.  Only the field count is taken from a quote-aware
 count of separators, because the parser reports both an empty field and a
 missing trailing field as NULL.
 
@@ -28,8 +28,6 @@ from immolytics.operators.parallel import spread
 from immolytics.operators.sizing import maybe_broadcast
 from immolytics.sources.schemas import WOHNUNG_COLUMNS, WOHNUNG_NAMES
 
-# Upper bound of fields read per record; longer records are invalid anyway.
-MAX_FIELDS = 64
 # Most delivered files whose headers are broadcast to the records.
 MAX_BROADCAST_FILES = 100_000
 NULL_TEXT = "NA"
@@ -45,55 +43,50 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
 }
-_FIELDS_DDL = ", ".join(f"f{i} string" for i in range(MAX_FIELDS))
 
-# Quoted sections, closed or running to the end of the record; commas
-# inside them are not separators.
-_QUOTED = '"[^"]*(?:""[^"]*)*("|$)'
-_DOUBLE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_INTEGER = r"^[+-]?[0-9]+$"
+# Quoted sections, which open at a field's start and close or run to the end
+# of the record; commas inside them are not separators.  The possessive loops
+# take constant stack, however many doubled quotes a field holds.
+_QUOTED = '(^|,)"(?:[^"]++|"")*+"?'
+_DOUBLE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+_INTEGER = r"^[+-]?[0-9]+\z"
 
 META_COLUMNS = ["fileName", "lineNo", "receivedAt"]
 
 
 def field_count(record: Column) -> Column:
     """Number of fields of a CSV record: unquoted separators plus one."""
-    bare = F.regexp_replace(record, _QUOTED, "")
+    bare = F.regexp_replace(record, _QUOTED, "$1")
     return (F.length(bare) - F.length(F.regexp_replace(bare, ",", "")) + 1).cast("int")
 
 
-def fields(record: Column) -> Column:
-    """The record's fields as ``array<string>`` (at most MAX_FIELDS); a NULL
-    entry stands for an empty or a missing field.
+def fields(record: Column, width: int) -> Column:
+    """The record's first ``width`` fields as ``array<string>``; a NULL entry
+    stands for an empty or a missing field.
 
     The parsed struct is read inside a lambda so that the record is parsed
     once; reading its fields directly would let the optimizer split it into
     one parse per field.
     """
-    parsed = F.from_csv(record, _FIELDS_DDL, _CSV_OPTIONS)
-    return F.transform(F.array(parsed), lambda p: F.array(*[p[f"f{i}"] for i in range(MAX_FIELDS)]))[0]
+    ddl = ", ".join(f"f{i} string" for i in range(width))
+    parsed = F.from_csv(record, ddl, _CSV_OPTIONS)
+    return F.transform(F.array(parsed), lambda p: F.array(*[p[f"f{i}"] for i in range(width)]))[0]
 
 
-def bound_fields(header: Column, fields_: Column, count: Column) -> Column:
-    """The 49 offer fields in schema order, bound by header name: empty
-    fields are '', ``NA`` and fields beyond the record's end are NULL.
+def bound_fields(places: Column, fields_: Column, count: Column) -> Column:
+    """The 49 offer fields in schema order: empty fields are '', ``NA`` and
+    fields that the file or the record lacks are NULL.
 
-    ``header``, ``fields_`` (from ``fields``) and ``count`` should be plain
-    columns: they are referenced inside per-field lambdas.
+    ``places`` has the position of each offer column in the file (from 1; 0 if
+    absent).  All three should be plain columns: they are referenced inside a
+    per-field lambda.
     """
-    values = F.transform(fields_, lambda f, i: F.when(i < count, F.coalesce(f, F.lit(""))))
-    n = F.least(F.size(header), F.lit(MAX_FIELDS))
-    by_name = F.map_from_arrays(F.slice(header, 1, n), F.slice(values, 1, n))
-    names = F.array(*[F.lit(c) for c in WOHNUNG_NAMES])
-    # Bind the map through a one-element array so it is built once per
-    # record rather than once per looked-up name.
-    return F.transform(
-        F.array(by_name),
-        lambda m: F.transform(
-            names,
-            lambda name: F.when(F.try_element_at(m, name) != F.lit(NULL_TEXT), F.try_element_at(m, name)),
-        ),
-    )[0]
+
+    def value(place: Column) -> Column:
+        raw = F.coalesce(F.get(fields_, place - 1), F.lit(""))
+        return F.when((place > 0) & (place <= count) & (raw != F.lit(NULL_TEXT)), raw)
+
+    return F.transform(places, value)
 
 
 def _converts(raw: Column, kind: Column) -> Column:
@@ -107,7 +100,7 @@ def _converts(raw: Column, kind: Column) -> Column:
     )
 
 
-def first_bad_column(raw: Column, header: Column) -> Column:
+def first_bad_column(raw: Column, places: Column) -> Column:
     """Name of the first column, in header order, whose text does not
     convert to its type; NULL when all convert."""
     names = F.array(*[F.lit(c) for c, _ in WOHNUNG_COLUMNS])
@@ -116,34 +109,38 @@ def first_bad_column(raw: Column, header: Column) -> Column:
         F.sequence(F.lit(0), F.lit(len(WOHNUNG_COLUMNS) - 1)),
         lambda i: F.when(
             F.get(raw, i).isNotNull() & ~_converts(F.get(raw, i), F.get(kinds, i)),
-            F.struct(
-                F.array_position(header, F.get(names, i)).alias("p"), F.get(names, i).alias("c")
-            ),
+            F.struct(F.get(places, i).alias("p"), F.get(names, i).alias("c")),
         ),
     )
     return F.array_min(failing)["c"]
 
 
-def parse_records(export: DataFrame) -> DataFrame:
+def parse_records(export: DataFrame, spread_rows: bool = True) -> DataFrame:
     """Every data record (lineNo > 0) with its typed offer columns and its
     verdict: ``valid``, ``reason`` ('field_count' or 'bad_value', NULL when
     valid) and ``badColumn`` (first failing column in header order).
 
     Output: lineId, fileName, lineNo, receivedAt, record, the 49 offer
-    columns, valid, reason, badColumn.
+    columns, valid, reason, badColumn.  ``spread_rows`` puts the records of a
+    small scan on all cores; callers that pass a join spread its input.
     """
-    headers = export.where(F.col("lineNo") == 0).select(
-        F.col("fileName").alias("__file"),
-        F.filter(fields(F.col("record")), lambda name: name.isNotNull()).alias("__header"),
+    first_lines = export.where(F.col("lineNo") == 0)
+    # Records are read as wide as the widest header.
+    width = max(first_lines.agg(F.max(field_count(F.col("record")))).first()[0] or 0, len(WOHNUNG_NAMES))
+    names = F.array(*[F.lit(n) for n in WOHNUNG_NAMES])
+    headers = first_lines.select(F.col("fileName").alias("__file"), fields(F.col("record"), width).alias("__header")).select(
+        "__file", F.transform(names, lambda n: F.array_position("__header", n).cast("int")).alias("__places")
     )
-    data = spread(export.where(F.col("lineNo") > 0))
+    data = export.where(F.col("lineNo") > 0)
+    data = spread(data) if spread_rows else data
     # One short header row per delivered file: broadcast after a size check
     # so that records are not shuffled by file; beyond the limit the join
     # falls back to a shuffle.
     joined = data.join(
         maybe_broadcast(headers, MAX_BROADCAST_FILES), data["fileName"] == headers["__file"], "left"
     )
-    header = F.coalesce(F.col("__header"), F.array(*[F.lit(n) for n in WOHNUNG_NAMES]))
+    # A file without a header has the offer columns in their usual order.
+    places = F.coalesce(F.col("__places"), F.sequence(F.lit(1), F.lit(len(WOHNUNG_NAMES))))
     # Each step runs in a one-row generator and later steps reference its
     # output columns, so every value is computed once per record.  The
     # outer form keeps the optimizer from inferring a non-empty filter that
@@ -153,24 +150,24 @@ def parse_records(export: DataFrame) -> DataFrame:
         F.inline_outer(
             F.array(
                 F.struct(
-                    header.alias("__header"),
+                    places.alias("__places"),
                     field_count(F.col("record")).alias("__count"),
-                    fields(F.col("record")).alias("__raw"),
+                    fields(F.col("record"), width).alias("__raw"),
                 )
             )
         ),
     )
     step2 = step1.select(
-        "lineId", "fileName", "lineNo", "receivedAt", "record", "__header", "__count",
+        "lineId", "fileName", "lineNo", "receivedAt", "record", "__places", "__count",
         F.inline_outer(
             F.array(
-                F.struct(bound_fields(F.col("__header"), F.col("__raw"), F.col("__count")).alias("__fields"))
+                F.struct(bound_fields(F.col("__places"), F.col("__raw"), F.col("__count")).alias("__fields"))
             )
         ),
     )
     checked = step2.select(
         "lineId", "fileName", "lineNo", "receivedAt", "record", "__count", "__fields",
-        F.inline_outer(F.array(F.struct(first_bad_column(F.col("__fields"), F.col("__header")).alias("__bad")))),
+        F.inline_outer(F.array(F.struct(first_bad_column(F.col("__fields"), F.col("__places")).alias("__bad")))),
     )
     reason = (
         F.when(F.col("__count") != len(WOHNUNG_COLUMNS), F.lit("field_count"))

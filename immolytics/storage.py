@@ -35,11 +35,22 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def tables_dir(spark: SparkSession) -> str:
+    """Where jobs keep tables that a later application continues: the setting
+    ``spark.immolytics.tables.dir``, else the folder that
+    ``spark.checkpoint.dir`` names.  Spark itself checkpoints to a new folder
+    below the latter in every application, which is only used here when
+    neither is set."""
+    conf = spark.sparkContext.getConf()
+    return conf.get("spark.immolytics.tables.dir") or conf.get("spark.checkpoint.dir") or shared_dir(spark)
+
+
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for ``job`` over ``inputs``: the same inputs give the
-    same folder, so a rerun finds the state of an earlier run."""
+    same folder, so a rerun, also by another application, finds the state of
+    an earlier run."""
     digest = hashlib.sha256("\n".join(inputs).encode("utf-8")).hexdigest()[:16]
-    return f"{shared_dir(spark).rstrip('/')}/immolytics/{job}/{digest}"
+    return f"{tables_dir(spark).rstrip('/')}/immolytics/{job}/{digest}"
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -2,14 +2,10 @@
 
 Each delivered file lands as its own Parquet file (its lines, header
 included) under a landing folder.  The ingest stream runs the batch ingest
-on every micro-batch; because each file's partitions are replaced as a
-whole, a replayed batch rewrites the same rows.
-
-The merge stream appends each batch's valid records to a batch log; the
-current offer table is the stored offers merged with every logged record by
-the upsert rule (latest arrival, then file name, then line wins).  The rule
-is associative and idempotent, so batching and replays do not change the
-result, and each batch costs work in proportion to its own size.
+on every micro-batch, and the merge stream merges every micro-batch into the
+offer table that the batch merge uses too.  Both commit whole delivered files,
+so a replayed batch or a restart neither loses nor repeats any, and each batch
+costs work in proportion to its own size.
 """
 
 from __future__ import annotations
@@ -17,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from immolytics.plans.ingest import IngestTables, ingest_files, ingested_schema, read_ingested, upsert_offers
-from immolytics.sources.export_csv import parse_records, valid_offers
-from immolytics.streaming.batches import BatchLog, file_stream, run_available
+from immolytics.plans.ingest import IngestTables, OfferTable, ingest_files, read_ingested
+from immolytics.sources.export_csv import parse_records
+from immolytics.sources.schemas import WOHNUNG_NAMES
+from immolytics.streaming.batches import file_stream, run_available
 
 EXPORT_SCHEMA = T.StructType(
     [
@@ -47,29 +44,25 @@ def stream_export_ingest(
 
 
 def stream_offer_upsert(
-    spark: SparkSession, landing: str, log_path: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, landing: str, table_path: str, checkpoint: str, files_per_batch: int = 1
 ) -> None:
-    """Merge every export file available under ``landing`` into the batch
-    log at ``log_path``."""
+    """Merge every export file available under ``landing`` into the offer
+    table at ``table_path``."""
     source = file_stream(spark, landing, EXPORT_SCHEMA, files_per_batch)
-    log = BatchLog(log_path)
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        log.write(valid_offers(parse_records(batch)), batch_id)
-
-    run_available(source.writeStream.foreachBatch(each_batch), checkpoint)
-
+    table = OfferTable(table_path)
+    run_available(source.writeStream.foreachBatch(lambda batch, _: table.merge(batch)), checkpoint)
 
-def current_offers(spark: SparkSession, offers: DataFrame, log_path: str) -> DataFrame:
-    """The offer table: ``offers`` merged with every logged export record."""
-    logged = BatchLog(log_path).read(spark, ingested_schema())
-    return upsert_offers(offers, logged.select(*[f.name for f in ingested_schema().fields]))
 
+def current_offers(spark: SparkSession, offers: DataFrame, table_path: str) -> DataFrame:
+    """The offer table: ``offers`` (a starting table or an earlier snapshot)
+    merged with every delivery."""
+    return OfferTable(table_path).read(offers).select(*WOHNUNG_NAMES)
 
 
-def compact_offers(spark: SparkSession, offers: DataFrame, log_path: str, out_path: str) -> DataFrame:
-    """Write the current offer table (``offers`` merged with the batch log)
-    as a new snapshot at ``out_path`` (which must not exist yet) and return
-    it; later merges can start from the snapshot with a fresh log."""
-    current_offers(spark, offers, log_path).write.parquet(out_path)
+def compact_offers(spark: SparkSession, offers: DataFrame, table_path: str, out_path: str) -> DataFrame:
+    """Write the current offers with their deliveries as a new snapshot at
+    ``out_path`` (which must not exist yet) and return it.  Later merges start
+    from the snapshot with a fresh table; late deliveries still lose against
+    newer ones in the snapshot."""
+    OfferTable(table_path).read(offers).write.parquet(out_path)
     return spark.read.parquet(out_path)

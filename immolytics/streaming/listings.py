@@ -77,7 +77,7 @@ def stream_state_rent_extremes(
     """Process the offers available under ``offers_source`` and return the
     rows at their state's highest or lowest rent, with state statistics."""
     areas = distinct_areas(geodata)
-    small = fits_broadcast(areas)
+    small = fits_broadcast(areas.select("state").distinct())
     tables = RentExtremeTables(root)
     source = file_stream(spark, offers_source, wohnung_struct(), files_per_batch)
 
@@ -116,7 +116,7 @@ def state_rent_extremes(spark: SparkSession, tables: RentExtremeTables) -> DataF
     )
     candidates = logged.where(F.col("kind") == "candidate").select(*LISTING_COLUMNS)
     return rows_at_extremes(
-        candidates, stats, "state", "rent", "stateRentMax", "stateRentMin", broadcast=True
+        candidates, stats, "state", "rent", "stateRentMax", "stateRentMin", broadcast=fits_broadcast(stats)
     ).select(*REPORT_COLUMNS)
 
 

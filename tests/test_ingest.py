@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import subprocess
+import sys
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -176,3 +178,82 @@ def test_upsert_brute_force(spark, data_root):
         assert got[key].totalRent == typed["totalRent"] and got[key].pictureCount == typed["pictureCount"]
     for key in set(stored) - set(winners):
         assert got[key].pictureCount == stored[key].pictureCount
+
+
+def test_awkward_quotes_and_numbers(spark):
+    """Records made up for the test: very many doubled quotes, a number with
+    a line break, and a quote inside a bare field."""
+    many = _record(description='"' + '""' * 200_000 + '"', scoutId="1")
+    broken_line = _record(pictureCount='"12\n"')
+    stray = _record(facilities='5" rohr', street='"a,b"', scoutId="2")
+    rows = {r.lineNo: r for r in parse_records(_export_rows(spark, [many, broken_line, stray])).collect()}
+    assert rows[1].valid and rows[1].description == '"' * 200_000
+    assert (rows[2].reason, rows[2].badColumn) == ("bad_value", "pictureCount")
+    assert rows[3].valid and (rows[3].facilities, rows[3].street, rows[3].scoutId) == ('5" rohr', "a,b", 2)
+
+
+def test_wide_header_is_read_whole(spark):
+    """A header whose last offer column comes after 30 unknown ones: the
+    record is too long to be valid, but its columns are found."""
+    at = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
+    header = ",".join([*WOHNUNG_NAMES[:-1], *[f"x{i}" for i in range(30)], WOHNUNG_NAMES[-1]])
+    record = ",".join(["NA"] * 78 + ["Feb20"])
+    lines = spark.createDataFrame(
+        [(1, "w.csv", 0, at, header), (2, "w.csv", 1, at, record)],
+        "lineId bigint, fileName string, lineNo bigint, receivedAt timestamp, record string",
+    )
+    row = parse_records(lines).first()
+    assert (row.date, row.reason) == ("Feb20", "field_count")
+
+
+def test_merging_file_by_file_equals_one_merge(spark, scratch):
+    """Three deliveries of one offer, merged in every order, with a snapshot
+    taken in between."""
+    names = ["a.csv", "b.csv", "c.csv"]
+    lines = []
+    for i, name in enumerate(names):
+        at = dt.datetime(2020, 1 + i, 1, tzinfo=dt.timezone.utc)
+        record = _record(scoutId="1", date="Sep18", regio1=name)
+        lines += [(2 * i, name, 0, at, ",".join(WOHNUNG_NAMES)), (2 * i + 1, name, 1, at, record)]
+    schema = "lineId bigint, fileName string, lineNo bigint, receivedAt timestamp, record string"
+    export = spark.createDataFrame(lines, schema)
+    start = ingest.valid_offers(parse_records(export)).select(*WOHNUNG_NAMES).limit(0)
+    for run, order in enumerate([(0, 1, 2), (2, 0, 1), (1, 2, 0)]):
+        offers = start
+        for step, i in enumerate(order):
+            table = ingest.OfferTable(f"{scratch}/{run}-{step}")
+            table.merge(export.where(export.fileName == names[i]))
+            table.read(offers).write.parquet(f"{scratch}/snapshot-{run}-{step}")
+            offers = spark.read.parquet(f"{scratch}/snapshot-{run}-{step}")
+        assert [r.regio1 for r in offers.collect()] == ["c.csv"]
+
+
+def test_second_merge_writes_nothing(spark, data_root):
+    path = os.path.join(data_root, "sf0.01")
+    first = ingest.apartment_offer_upsert(spark, path).inputFiles()
+    assert sorted(ingest.apartment_offer_upsert(spark, path).inputFiles()) == sorted(first)
+
+
+CONTINUED = """
+import sys
+from pyspark.sql import SparkSession
+from immolytics.plans import ingest
+shared, data, count = sys.argv[1:]
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.checkpoint.dir", shared).getOrCreate()
+export = ingest.read_offer_export(spark, data)
+files = sorted(r[0] for r in export.select("fileName").distinct().collect())
+tables = ingest.default_tables(spark, data)
+before = tables.table.committed_units(spark).count()
+ingest.run_export_ingest(spark, export.where(export.fileName.isin(files[: int(count)])), tables)
+print("files", before, tables.table.committed_units(spark).count(), len(files))
+"""
+
+
+def test_another_application_continues(data_root, scratch):
+    data = os.path.join(data_root, "sf0.01")
+    seen = []
+    for count in ("1", "1000"):
+        run = subprocess.run([sys.executable, "-c", CONTINUED, scratch, data, count], capture_output=True, text=True, timeout=200)
+        seen.append([int(x) for x in run.stdout.split("files ")[1].split()])
+    total = seen[0][2]
+    assert seen == [[0, 1, total], [1, total, total]]

@@ -46,3 +46,12 @@ def test_latest_rows_keeps_all_columns(spark):
     df = spark.createDataFrame(rows, "id int, t int, payload string")
     got = sorted(tuple(r) for r in latest_rows(df, "id", F.col("t")).collect())
     assert got == [(1, 30, "c"), (2, 5, None)]
+
+
+def test_size_check_sees_growth(spark, scratch):
+    from immolytics.operators.sizing import fits_broadcast
+
+    spark.range(5).write.parquet(f"{scratch}/t")
+    assert fits_broadcast(spark.read.parquet(f"{scratch}/t"), 10)
+    spark.range(1000).write.mode("append").parquet(f"{scratch}/t")
+    assert not fits_broadcast(spark.read.parquet(f"{scratch}/t"), 10)

@@ -40,8 +40,10 @@ def test_offer_merge_and_compaction(spark, data_root, scratch):
     merged = exports.current_offers(spark, base, f"{scratch}/log")
     want = spark_rows(ingest.apartment_offer_upsert(spark, path))
     assert spark_rows(merged) == want
+    # Merges continue from the snapshot, here with the same deliveries again.
     snapshot = exports.compact_offers(spark, base, f"{scratch}/log", f"{scratch}/snapshot")
-    assert spark_rows(snapshot) == want
+    assert spark_rows(exports.current_offers(spark, snapshot, f"{scratch}/next")) == want
+    assert spark_rows(exports.current_offers(spark, snapshot, f"{scratch}/log")) == want
 
 
 def test_uncommitted_attempt_is_invisible(spark, scratch):
