@@ -7,14 +7,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from immolytics.plans import history, ingest, market, postal, quality, report, text
+from immolytics.plans import history, ingest, market, postal, quality, report, text, valuation
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 
 def catalogue() -> dict[str, Job]:
     """Job name -> function of (spark, data_dir)."""
-    modules = [report, postal, market, quality, text, history, ingest]
+    modules = [report, postal, market, quality, text, history, ingest, valuation]
     jobs: dict[str, Job] = {}
     for module in modules:
         for name in getattr(module, "JOBS", []):

@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from immolytics.functions.scrapes import SCRAPE_ORDER, scrape_rank
 from immolytics.operators.parallel import spread
 from immolytics.operators.sizing import maybe_broadcast
+from immolytics.sources.csv_files import read_csv_records
 from immolytics.sources.export_csv import MAX_BROADCAST_FILES, parse_records, rejected_records, valid_offers
 from immolytics.sources.schemas import WOHNUNG_NAMES, wohnung_struct
 from immolytics.sources.tables import (
@@ -36,7 +37,7 @@ from immolytics.sources.tables import (
     read_wohnung,
     require_columns,
 )
-from immolytics.storage import CommittedTable, job_dir
+from immolytics.storage import CommittedTable, fresh_dir, job_dir
 
 EXPORT_COLUMNS = ["lineId", "fileName", "lineNo", "receivedAt", "record"]
 
@@ -194,6 +195,17 @@ def apartment_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_ingested(spark, tables)
 
 
+def convert_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Convert downloaded CSV files of apartment offers into typed rows,
+    written as a Parquet dataset with the invalid records set aside, and
+    return the valid rows with ``fileName`` and ``recordNo``."""
+    root = fresh_dir(spark, "csv_conversion", folder)
+    read_csv_records(spark, folder).write.parquet(root + "/lines")
+    records, tables = spark.read.parquet(root + "/lines"), IngestTables(root)
+    ingest_files(parse_records(records), records.select("fileName").distinct(), tables)
+    return read_ingested(spark, tables).select(*WOHNUNG_NAMES, "fileName", F.col("lineNo").alias("recordNo"))
+
+
 def export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export records the ingest rejects, with the reason and first failing
     column."""
