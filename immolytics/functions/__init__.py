@@ -7,7 +7,7 @@ whole-stage code generation; none of them evaluates Python per row.
 from immolytics.functions.amounts import cleansed_rent, largest_amount
 from immolytics.functions.defaults import or_empty, or_zero, or_zero_long
 from immolytics.functions.flags import lenient_true, strict_true
-from immolytics.functions.scrapes import SCRAPE_ORDER, scrape_rank
+from immolytics.functions.scrapes import scrape_month
 from immolytics.functions.tokens import (
     has_token,
     split_all,
@@ -16,7 +16,6 @@ from immolytics.functions.tokens import (
 )
 
 __all__ = [
-    "SCRAPE_ORDER",
     "cleansed_rent",
     "has_token",
     "largest_amount",
@@ -24,7 +23,7 @@ __all__ = [
     "or_empty",
     "or_zero",
     "or_zero_long",
-    "scrape_rank",
+    "scrape_month",
     "split_all",
     "split_dropping_trailing",
     "strict_true",

@@ -1,15 +1,16 @@
-"""Order of the offer scrapes, whose labels do not sort as text."""
+"""Order of the offer scrapes, whose labels (``Sep18``) do not sort as text."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Scrape labels of the offer table, oldest first.
-SCRAPE_ORDER: list[str] = ["Sep18", "May19", "Oct19", "Feb20"]
+MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
 
-def scrape_rank(c: Column) -> Column:
-    """Position of a scrape label in time (1 = oldest); NULL when unknown."""
-    rank = F.array_position(F.array(*[F.lit(s) for s in SCRAPE_ORDER]), c)
-    return F.when(rank > 0, rank.cast("int"))
+def scrape_month(c: Column) -> Column:
+    """Months from the start of 2000 to the scrape that a label names, so
+    later scrapes are larger; NULL when it names no month and year."""
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.substring(c, 1, 3))
+    year = F.regexp_extract(c, r"^[A-Z][a-z]{2}([0-9]{2})\z", 1).try_cast("int")
+    return F.when(month > 0, (12 * year + month).cast("int"))

@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immolytics.functions.scrapes import scrape_rank
+from immolytics.functions.scrapes import scrape_month
 from immolytics.operators.latest import latest_rows, with_previous
 from immolytics.sources.tables import read_houses, read_wohnung, require_columns
 
 
 def scrape_order(date_col: str = "date") -> F.Column:
     """Non-NULL ordering key of a scrape label: time rank, then the text."""
-    return F.struct(F.coalesce(scrape_rank(F.col(date_col)), F.lit(0)), F.col(date_col))
+    return F.struct(F.coalesce(scrape_month(F.col(date_col)), F.lit(0)), F.col(date_col))
 
 
 def latest_house_ads(spark: SparkSession, data_dir: str) -> DataFrame:

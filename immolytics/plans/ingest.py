@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from immolytics.functions.scrapes import SCRAPE_ORDER, scrape_rank
+from immolytics.functions.scrapes import scrape_month
 from immolytics.operators.parallel import spread
 from immolytics.operators.sizing import maybe_broadcast
 from immolytics.sources.csv_files import read_csv_records
@@ -243,30 +243,22 @@ def late_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The latest earlier scrape of an arrival time is the latest label whose
     first arrival precedes it, so one small aggregate (the first arrival of
-    each of the few scrape labels, a scalar subquery) answers it for every
-    record without a join or a global ordering.
+    each scrape label, a scalar subquery) answers it for every record without
+    a join or a global ordering.
     """
     rows = valid_offers(parse_records(read_offer_export(spark, data_dir))).select(
-        "fileName", "lineNo", "receivedAt", "scoutId", "date", scrape_rank(F.col("date")).alias("__rank")
+        "fileName", "lineNo", "receivedAt", "scoutId", "date", scrape_month(F.col("date")).alias("__month")
     )
-    labels = range(1, len(SCRAPE_ORDER) + 1)
-    first_seen = rows.select(
-        F.array(*[F.min(F.when(F.col("__rank") == r, F.col("receivedAt"))) for r in labels])
-    ).scalar()
+    labels = rows.where("__month is not null").groupBy("__month", "date").agg(F.min("receivedAt").alias("first"))
+    first_seen = labels.select(F.collect_list(F.struct("__month", "date", "first"))).scalar()
     # The subquery is attached through a one-row generator so that it is
     # referenced, and executed, once.
     with_firsts = rows.select(*rows.columns, F.inline_outer(F.array(F.struct(first_seen.alias("__firsts")))))
-    before = F.greatest(
-        *[F.when(F.col("receivedAt") > F.get(F.col("__firsts"), r - 1), F.lit(r)) for r in labels]
-    )
-    names = F.array(*[F.lit(label) for label in SCRAPE_ORDER])
+    before = F.array_max(F.filter("__firsts", lambda label: label["first"] < F.col("receivedAt")))
     return (
         with_firsts.withColumn("__before", before)
-        .where(F.col("__rank") < F.col("__before"))
-        .select(
-            "fileName", "lineNo", "receivedAt", "scoutId", "date",
-            F.get(names, F.col("__before") - 1).alias("latestEarlierDate"),
-        )
+        .where(F.col("__month") < F.col("__before.__month"))
+        .select("fileName", "lineNo", "receivedAt", "scoutId", "date", F.col("__before.date").alias("latestEarlierDate"))
     )
 
 

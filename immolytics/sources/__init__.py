@@ -5,7 +5,6 @@ from immolytics.sources.schemas import (
     HOUSE_RECORD_POSITIONS,
     HOUSE_REPORT_COLUMNS,
     WOHNUNG_COLUMNS,
-    wohnung_ddl,
 )
 from immolytics.sources.tables import (
     MissingColumnsError,
@@ -33,5 +32,4 @@ __all__ = [
     "read_offer_export",
     "read_wohnung",
     "require_columns",
-    "wohnung_ddl",
 ]

@@ -138,8 +138,3 @@ _SPARK_TYPES = {
 def wohnung_struct() -> T.StructType:
     """The offer schema as a ``StructType``."""
     return T.StructType([T.StructField(n, _SPARK_TYPES[k]) for n, k in WOHNUNG_COLUMNS])
-
-
-def wohnung_ddl() -> str:
-    """The offer schema as a DDL string, for typed reads of raw files."""
-    return ", ".join(f"`{name}` {kind}" for name, kind in WOHNUNG_COLUMNS)

@@ -9,7 +9,8 @@ villa alerts and postal-code house counts.
   only a few rows per state are stored.
 * Word frequencies and house counts are stateful streaming aggregations
   (state kept in the checkpoint); each batch's updated keys go to a batch
-  log and the result is the latest value per key.
+  log and the result is the latest value per key; ``BatchLog.fold`` keeps
+  reads of a long log short.
 * Villa alerts are a stateless filter written by the Parquet file sink,
   which commits each batch exactly once.
 """
@@ -120,12 +121,6 @@ def state_rent_extremes(spark: SparkSession, tables: RentExtremeTables) -> DataF
     ).select(*REPORT_COLUMNS)
 
 
-def _latest(log: DataFrame, key: str, values: list[str]) -> DataFrame:
-    """The value of each key in its most recent batch."""
-    picked = log.groupBy(key).agg(F.max_by(F.struct(*values), F.col("batch")).alias("__v"))
-    return picked.select(key, *[F.col("__v")[v].alias(v) for v in values])
-
-
 WORD_SCHEMA = T.StructType(
     [
         T.StructField("word", T.StringType()),
@@ -148,7 +143,7 @@ def stream_word_frequencies(
     )
     writer = counts.writeStream.outputMode("update").foreachBatch(lambda b, i: log.write(b, i))
     run_available(writer, checkpoint)
-    return _latest(log.read(spark, WORD_SCHEMA), "word", ["occurrences", "documents"])
+    return log.latest(spark, WORD_SCHEMA, "word").drop("batch")
 
 
 def stream_villa_alerts(
@@ -185,4 +180,4 @@ def stream_postal_code_house_counts(
     )
     writer = counts.writeStream.outputMode("update").foreachBatch(lambda b, i: log.write(b, i))
     run_available(writer, checkpoint)
-    return _latest(log.read(spark, HOUSE_COUNT_SCHEMA), "postalCode", ["houses", "housesWithTerrace"])
+    return log.latest(spark, HOUSE_COUNT_SCHEMA, "postalCode").drop("batch")

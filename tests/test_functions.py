@@ -10,7 +10,7 @@ from immolytics.functions import (
     has_token,
     largest_amount,
     lenient_true,
-    scrape_rank,
+    scrape_month,
     split_all,
     split_dropping_trailing,
     strict_true,
@@ -92,6 +92,6 @@ def test_has_token_is_exact(spark):
     assert [(r.t, r.h) for r in rows] == [(False, False), (False, True), (False, False)]
 
 
-def test_scrape_rank(spark):
-    df = spark.createDataFrame([("Sep18",), ("Feb20",), ("Jan99",), (None,)], "d string")
-    assert [r.r for r in df.select(scrape_rank(F.col("d")).alias("r")).collect()] == [1, 4, None, None]
+def test_scrape_month(spark):
+    df = spark.createDataFrame([("Sep18",), ("Feb20",), ("Jan99",), ("Foo20",), ("sep18",), ("Sep2018",), (None,)], "d string")
+    assert [r.r for r in df.select(scrape_month(F.col("d")).alias("r")).collect()] == [225, 242, 1189, None, None, None, None]

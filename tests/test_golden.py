@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from immolytics.plans import postal, report, text
+from immolytics.plans import market, postal, quality, report, text
 from tests.compare import spark_rows
 
 UTC = dt.timezone.utc
@@ -129,3 +129,23 @@ def test_amenities_and_tokens(spark, golden_dir):
     assert tokens[3] == ["a", "", "a", "Villa", ""]
     assert tokens[4] == ["", ""]
     assert tokens[5] is None
+
+
+def test_market_and_keyword_counts(spark, golden_dir):
+    rows = lambda df: sorted((tuple(r) for r in df.collect()), key=str)
+    assert rows(market.multi_state_postal_codes(spark, golden_dir)) == [(63000, 2, ["Bayern", "Hessen"])]
+    assert rows(market.scrape_rent_stats(spark, golden_dir)) == [("Bayern", "Sep18", 5, 550.0, 300.0, 900.0)]
+    assert rows(market.state_amenity_counts(spark, golden_dir)) == [
+        ("apartment", "Bayern", 3, 1, 1, 1),
+        ("apartment", "Berlin", 1, 0, 0, 0),
+        ("apartment", None, 1, 0, 0, 0),
+        ("house", "Bayern", 1, 0, 0, 0),
+        ("house", "Berlin", 5, 1, 1, 1),
+        ("house", "Hessen", 1, 0, 0, 0),
+        ("house", None, 2, 0, 0, 0),
+    ]
+    flags = quality.house_flag_disagreements(spark, golden_dir).select("Objekt_ID", "column", "value")
+    assert rows(flags) == [(1, "Terrasse", "True")]
+    assert rows(text.villa_rent_by_state(spark, golden_dir)) == [("Bayern", 2, 750.0, 900.0)]
+    keywords = rows(text.keyword_counts_by_state(spark, golden_dir))
+    assert keywords == [("Bayern", "Villa", 2), ("Bayern", "haustiere", 1), ("Bayern", "terrasse", 1)]

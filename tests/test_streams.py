@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from immolytics.plans import ingest, text
 from immolytics.sources.tables import read_offer_export, read_wohnung
 from immolytics.streaming import exports, listings
+from immolytics.streaming.batches import BatchLog
 from tests.compare import spark_rows
 
 
@@ -23,8 +24,13 @@ def test_word_stream_restart(spark, data_root, scratch):
     _land(offers.where(F.col("date") == "Sep18"), f"{scratch}/in/0")
     first = listings.stream_word_frequencies(spark, f"{scratch}/in/*", f"{scratch}/state", f"{scratch}/ckpt")
     assert first.count() > 0
+    # Fold the log between the runs, and again over the first snapshot.
+    log = BatchLog(f"{scratch}/state/updates")
+    log.fold(spark, listings.WORD_SCHEMA, "word")
+    assert spark_rows(log.latest(spark, listings.WORD_SCHEMA, "word").drop("batch")) == spark_rows(first)
     _land(offers.where(F.col("date") != "Sep18"), f"{scratch}/in/1")
     listings.stream_word_frequencies(spark, f"{scratch}/in/*", f"{scratch}/state", f"{scratch}/ckpt")
+    log.fold(spark, listings.WORD_SCHEMA, "word")
     again = listings.stream_word_frequencies(spark, f"{scratch}/in/*", f"{scratch}/state", f"{scratch}/ckpt")
     assert spark_rows(again) == spark_rows(text.corpus_word_frequencies(spark, path))
 
