@@ -52,9 +52,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every text, their number, and the text they decode to; a
     null text has no tokens and decodes to an empty text."""
-    bpe = byte_bpe.vocabulary()
-    coded = docs.drop("n_chars").withColumn("ids", byte_bpe.encoder(spark, bpe)(F.col("text")))
-    return coded.withColumn("n_tokens", F.size("ids")).withColumn("text", byte_bpe.decoder(spark, bpe)(F.col("ids")))
+    coded = docs.drop("n_chars").withColumn("_coded", byte_bpe.coder(spark, byte_bpe.vocabulary())(F.col("text")))
+    columns = {"text": F.col("_coded.text"), "ids": F.col("_coded.ids"), "n_tokens": F.size("_coded.ids")}
+    return coded.withColumns(columns).drop("_coded")
 
 
 STAGES = [

@@ -136,19 +136,35 @@ def chunks(texts: list[str]) -> Iterator[list[str]]:
     yield held
 
 
+def _listed(ids: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *ids]))
+
+
 def encoder(spark: SparkSession, bpe: ByteBpe):
     """A column function from texts to arrays of token ids; null and empty
     texts have none."""
     shared = spark.sparkContext.broadcast(bpe)
 
     def encode(texts: pa.Array) -> pa.Array:
-        ids = list(shared.value.encode([t or "" for t in texts.to_pylist()]))
-        ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-        return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *ids]))
+        return _listed(list(shared.value.encode([t or "" for t in texts.to_pylist()])))
 
     return F.arrow_udf(encode, "array<int>").asNondeterministic()
 
 
+def coder(spark: SparkSession, bpe: ByteBpe):
+    """A column function from texts to a struct of their token ids (``ids``)
+    and the text these decode to (``text``), both made by one process."""
+    shared = spark.sparkContext.broadcast(bpe)
+
+    def code(texts: pa.Array) -> pa.Array:
+        ids = list(shared.value.encode([t or "" for t in texts.to_pylist()]))
+        decoded = pa.array((shared.value.decode(i).decode("utf-8", "replace") for i in ids), pa.string())
+        return pa.StructArray.from_arrays([_listed(ids), decoded], ["ids", "text"])
+
+    return F.arrow_udf(code, "struct<ids: array<int>, text: string>").asNondeterministic()
+
+
 def decoder(spark: SparkSession, bpe: ByteBpe):
     """A column function from arrays of token ids to texts.  Bytes that form
     no character, as when ids were cut off, become U+FFFD."""
