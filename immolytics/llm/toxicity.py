@@ -5,8 +5,11 @@ misspelling that was never seen shares most of its vectors with the word it
 imitates.  A passage is the average of its words and feeds a linear softmax;
 vectors and softmax are trained together.  A document is as toxic as its most
 toxic passage: a few insults in a long text would vanish in an average over
-all of it.  Training follows the same rule and learns a toxic document from
-the passage that currently scores highest.
+all of it.  Training first takes each text as the bag of its different words,
+to learn which of them matter, and then follows the same rule: it learns a
+document from the passage that currently scores highest.  N-grams that
+are rare in the training texts count for nothing, as they would only be
+learnt by heart.
 
 The model is fitted on a bounded sample of labelled documents and sent to
 the tasks, which score every whole text.
@@ -28,10 +31,13 @@ WORD = re.compile(r"\w+")
 GRAMS = (3, 4, 5, 6)
 BUCKETS = 1 << 16  # what 16 bits of a hash can name
 SIZE = 8
-PASSAGE = 40
+PASSAGE = 2  # words
 EPOCHS = 200
+WHOLE_TEXTS = 100  # epochs before passages are chosen
 RATE = 0.05
-DECAY = 1e-6
+DECAY = 3e-5
+# N-grams are learnt if words with them occur this often, once a text.
+COMMON = 15
 # Labelled documents used for training, of each class.
 SAMPLE = 3000
 THRESHOLD = 0.3
@@ -121,6 +127,10 @@ def fit(texts: list[str | None], toxic: list[int], weights: dict[int, float] | N
     gram = buckets[within].astype(np.int64)
     word = np.broadcast_to(np.searchsorted(starts, np.arange(within.shape[1]), side="right") - 1, within.shape)[within]
     counts = np.bincount(word)
+    bags = [np.unique(d) for d in docs]
+    texts_with = np.bincount(np.concatenate(bags), minlength=len(number))
+    common = np.bincount(gram, texts_with[word], BUCKETS) >= COMMON
+    gram, word = gram[common[gram]], word[common[gram]]
     classes = np.eye(2)[labels]
     weight = np.array([(weights or {}).get(y, 1.0) for y in labels])
     weight /= weight.sum()
@@ -130,9 +140,11 @@ def fit(texts: list[str | None], toxic: list[int], weights: dict[int, float] | N
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in params]
     for epoch in range(EPOCHS):
         vectors, softmax, bias = params
-        if epoch % 10 == 0:  # learn from the passages that now speak most for toxicity
-            margin = np.bincount(word, (vectors @ (softmax[:, 1] - softmax[:, 0]))[gram]) / counts
-            chosen = [d[(s := passage_start(margin[d])) : s + PASSAGE] for d in docs]
+        if epoch == 0 or (epoch >= WHOLE_TEXTS and epoch % 10 == 0):
+            chosen = bags
+            if epoch:  # learn from the passages that now speak most for toxicity
+                margin = np.bincount(word, (vectors @ (softmax[:, 1] - softmax[:, 0]))[gram], len(number)) / counts
+                chosen = [d[(s := passage_start(margin[d])) : s + PASSAGE] for d in docs]
             sizes = np.array([len(c) for c in chosen])
             doc = np.repeat(np.arange(len(chosen)), sizes)
             used, flat = np.unique(np.concatenate(chosen), return_inverse=True)
@@ -141,7 +153,7 @@ def fit(texts: list[str | None], toxic: list[int], weights: dict[int, float] | N
             inside = place[word] >= 0
             own_gram, own_word, own_counts = gram[inside], place[word[inside]], counts[used]
         added = vectors @ softmax
-        per_word = [np.bincount(own_word, added[own_gram, c]) / own_counts for c in (0, 1)]
+        per_word = [np.bincount(own_word, added[own_gram, c], len(used)) / own_counts for c in (0, 1)]
         logits = np.stack([np.bincount(doc, w[flat]) / sizes for w in per_word], axis=1) + bias
         logits -= logits.max(axis=1, keepdims=True)
         error = np.exp(logits)
@@ -155,7 +167,8 @@ def fit(texts: list[str | None], toxic: list[int], weights: dict[int, float] | N
             step = epoch + 1
             p -= RATE * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
     vectors, softmax, bias = params
-    return ToxicityModel((vectors @ (softmax[:, 1] - softmax[:, 0])).astype(np.float32), float(bias[1] - bias[0]))
+    margins = (vectors @ (softmax[:, 1] - softmax[:, 0])) * common
+    return ToxicityModel(margins.astype(np.float32), float(bias[1] - bias[0]))
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text", name: str = "toxicity") -> DataFrame:
