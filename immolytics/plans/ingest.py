@@ -2,10 +2,11 @@
 
 ``run_export_ingest`` turns export records into typed offer rows and a
 quarantine of rejected records, written in one pass as a Parquet table
-partitioned by status and delivered file.  Each write is an attempt that
-becomes visible when its files are committed; a rerun skips committed
-files and writes a new attempt for any file whose earlier attempt stopped
-before its commit, so every record is seen exactly once.
+partitioned by status, so many small deliveries make few files.  Each
+write is an attempt that becomes visible when its files are committed; a
+rerun skips committed files and writes a new attempt for any file whose
+earlier attempt stopped before its commit, so every record is seen exactly
+once.
 
 Nothing is overwritten: see ``immolytics.storage.CommittedTable``.
 
@@ -44,13 +45,13 @@ EXPORT_COLUMNS = ["lineId", "fileName", "lineNo", "receivedAt", "record"]
 
 class IngestTables:
     """The ingest's output under one folder: a committed table of all
-    records, partitioned by ``status`` and ``fileName`` and committed per
-    delivered file.  ``status='valid'`` rows form the typed offer table and
+    records, partitioned by ``status`` and committed per delivered file.
+    ``status='valid'`` rows form the typed offer table and
     ``status='rejected'`` rows the quarantine; both come from one pass."""
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
-        self.table = CommittedTable(self.root + "/records", "fileName", T.StringType())
+        self.table = CommittedTable(self.root + "/ingested", "fileName", T.StringType())
 
 
 def ingest_files(parsed: DataFrame, files: DataFrame, tables: IngestTables) -> None:
@@ -68,7 +69,7 @@ def ingest_files(parsed: DataFrame, files: DataFrame, tables: IngestTables) -> N
         "fileName",
         F.when(valid, F.lit("valid")).otherwise(F.lit("rejected")).alias("status"),
     )
-    tables.table.write(rows, files, partition_by=["status", "fileName"])
+    tables.table.write(rows, files, partition_by=["status"])
 
 
 def run_export_ingest(spark: SparkSession, export: DataFrame, tables: IngestTables) -> None:
