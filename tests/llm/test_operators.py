@@ -189,6 +189,7 @@ def test_toxicity_on_unseen_misspellings():
     good = [model.score(insult(s, "there")) for s in range(9000, 9050)]
     assert min(bad) >= toxicity.THRESHOLD > max(good)
     assert 0 <= model.score(None) == model.score("") <= 1
+    assert model.score("qzxv jwqk") == pytest.approx(model.score(""))  # never seen: says nothing
 
 
 def test_toxicity_without_labels():
