@@ -124,8 +124,10 @@ def fit(texts: list[str | None], toxic: list[int], weights: dict[int, float] | N
         share = (sum(toxic) + 0.5) / (len(toxic) + 1)
         return ToxicityModel(np.zeros(BUCKETS, np.float32), float(np.log(share / (1 - share))))
     buckets, within, starts = grams(list(number))
-    gram = buckets[within].astype(np.int64)
-    word = np.broadcast_to(np.searchsorted(starts, np.arange(within.shape[1]), side="right") - 1, within.shape)[within]
+    gram = buckets[within]
+    word = np.searchsorted(starts, np.arange(within.shape[1]), side="right").astype(np.int32) - 1
+    word = np.broadcast_to(word, within.shape)[within]
+    del buckets, within
     counts = np.bincount(word)
     bags = [np.unique(d) for d in docs]
     texts_with = np.bincount(np.concatenate(bags), minlength=len(number))
@@ -151,7 +153,7 @@ def fit(texts: list[str | None], toxic: list[int], weights: dict[int, float] | N
             place = np.full(len(number), -1)
             place[used] = np.arange(len(used))
             inside = place[word] >= 0
-            own_gram, own_word, own_counts = gram[inside], place[word[inside]], counts[used]
+            own_gram, own_word, own_counts = gram[inside].astype(np.int64), place[word[inside]], counts[used]
         added = vectors @ softmax
         per_word = [np.bincount(own_word, added[own_gram, c], len(used)) / own_counts for c in (0, 1)]
         logits = np.stack([np.bincount(doc, w[flat]) / sizes for w in per_word], axis=1) + bias
