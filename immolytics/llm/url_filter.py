@@ -13,15 +13,14 @@ learns the words that keep them company.
 
 from __future__ import annotations
 
-import re
 from functools import reduce
 from math import log
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from immolytics.llm.staging import staged
 from immolytics.sources.tables import read_dataset
 
 # Host and path of a rule, and what it says.
@@ -34,8 +33,6 @@ RULES = {
 }
 # Words of topics that are not wanted.
 SEEDS = ("adult", "ads", "bet", "bets", "casino", "escort", "pills", "poker", "porn", "sex", "spam", "viagra", "xxx")
-# Most frequent words kept for segmentation and for naive Bayes.
-WORDS = 100_000
 LONGEST = 24
 
 
@@ -62,10 +59,14 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str] = RULES) ->
 
 
 class Segmenter:
-    """Splits names into the most probable sequence of words."""
+    """Splits names into the most probable sequence of words.
 
-    def __init__(self, counts: dict[str, int]):
-        total = sum(counts.values()) + 1
+    ``counts`` needs only the words that occur in the names, if ``total``
+    says how often all words were counted.
+    """
+
+    def __init__(self, counts: dict[str, int], total: int | None = None):
+        total = (sum(counts.values()) if total is None else total) + 1
         self.cost = {word: log(total / count) for word, count in counts.items()}
         # An unknown word is rarer than any known one, the more so the longer it is.
         self.unknown, self.per_letter = log(total) + 1, log(10)
@@ -86,36 +87,74 @@ class Segmenter:
             end = cut[end]
         return words[::-1]
 
-    def words(self, host: str, path: str) -> list[str]:
-        """The words of an address, each marked as host (``h:``) or path (``p:``)."""
-        return [
-            f"{part}:{word}"
-            for part, text in (("h", host), ("p", path))
-            for name in re.findall("[^\\W\\d_]+", text.lower())
-            for word in self.split(name)
-        ]
 
+def _word_counts(addresses: DataFrame, seeds: tuple[str, ...]) -> DataFrame:
+    """How often each ``word`` stands alone in ``addresses``; seed words count
+    at least once."""
+    # A part of a host without a hyphen may be several words written together.
+    apart = F.regexp_replace("host", r"(?<![^.])[^.-]+(?![^.])", "")
+    names = F.split(F.lower(F.concat_ws("/", apart, "path")), "[^\\p{L}]+")
+    alone = addresses.select(F.explode(names).alias("word"), "copies").where("word <> ''")
+    known = addresses.sparkSession.createDataFrame([(s, 0) for s in seeds], "word string, copies long")
+    return alone.unionByName(known).groupBy("word").agg(F.greatest(F.sum("copies"), F.lit(1)).alias("count"))
+
+
+def _segmented(names: DataFrame, counts: DataFrame) -> DataFrame:
+    """Every ``name`` with the ``words`` it is made of.
 
-class NaiveBayes:
-    """Log odds of words between unwanted and other addresses, from counts
-    ``{word: (unwanted, other)}``."""
+    Only the counts of words that occur in a name are brought to it, so no
+    process holds all counts.
+    """
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    starts = names.where("name <> ''").select("name", F.explode(F.sequence(F.lit(1), F.length("name"))).alias("start"))
+    room = F.least(F.lit(LONGEST), F.length("name") - F.col("start") + 1)
+    pieces = starts.select("name", "start", F.explode(F.sequence(F.lit(1), room)).alias("size"))
+    inside = pieces.select("name", F.substring("name", F.col("start"), F.col("size")).alias("word")).join(counts, "word")
+    found = inside.groupBy("name").agg(F.collect_set(F.struct("word", "count")).alias("found"))
+
+    def split(texts: pa.Array, founds: pa.Array) -> pa.Array:
+        known = ({f["word"]: f["count"] for f in found or ()} for found in founds.to_pylist())
+        words = (Segmenter(counts, total).split(name) for name, counts in zip(texts.to_pylist(), known))
+        return pa.array(words, pa.list_(pa.string()))
 
-    def __init__(self, counts: dict[str, tuple[int, int]], addresses: tuple[int, int]):
-        bad, good = (np.array([c[i] for c in counts.values()], float) + 1 for i in (0, 1))
-        odds = np.log(bad / bad.sum()) - np.log(good / good.sum()) if counts else []
-        self.odds = dict(zip(counts, odds))
-        self.prior = log((addresses[0] + 1) / (addresses[1] + 1))
+    words = F.arrow_udf(split, "array<string>").asNondeterministic()("name", "found")
+    return names.join(found, "name", "left").select("name", words.alias("words"))
 
-    def score(self, words: list[str]) -> float:
-        return float(self.prior + sum(self.odds.get(w, 0.0) for w in words))
 
+def _words(addresses: DataFrame, seeds: tuple[str, ...]) -> DataFrame:
+    """The ``words`` of every address, each marked as host (``h:``) or path
+    (``p:``), and whether a seed word is among them (``bad``, 0 or 1).  An
+    empty word stands for the address itself."""
 
-def _words_of(segmenter) -> Column:
-    def split(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        words = (segmenter.value.words(h, p) for h, p in zip(hosts.to_pylist(), paths.to_pylist()))
-        return pa.array(words, pa.list_(pa.string()))
+    def names(part: str) -> Column:
+        found = F.regexp_extract_all(F.lower({"h": "host", "p": "path"}[part]), F.lit("[\\p{L}\\p{Nl}\\p{No}]+"), F.lit(0))
+        return F.transform(found, lambda name: F.struct(F.lit(part).alias("part"), name.alias("name")))
 
-    return F.arrow_udf(split, "array<string>").asNondeterministic()("_host", "_path")
+    itself = F.array(F.struct(F.lit("").alias("part"), F.lit("").alias("name")))
+    used = addresses.select("address", "copies", F.inline(F.concat(names("h"), names("p"), itself)))
+    counts = staged(_word_counts(addresses, seeds), "word-counts")
+    split = staged(_segmented(used.select("name").distinct(), counts), "names")
+    marked = F.transform("words", lambda word: F.concat_ws(":", "part", word))
+    words = used.join(split, "name").groupBy("address", "copies").agg(F.flatten(F.collect_list(marked)).alias("words"))
+    seeded = F.arrays_overlap("words", F.array(*[F.lit(f"{part}:{s}") for s in seeds for part in "hp"]))
+    return words.select("address", "copies", seeded.cast("int").alias("bad"), F.array_append("words", F.lit("")).alias("words"))
+
+
+def _unwanted(addresses: DataFrame, seeds: tuple[str, ...]) -> DataFrame:
+    """The ``address`` numbers that naive Bayes takes for unwanted, with the
+    log odds of all words."""
+    words = staged(_words(addresses, seeds), "address-words")
+    each = words.select("address", "copies", "bad", F.explode("words").alias("word"))
+    bad, other = F.sum(F.col("copies") * F.col("bad")), F.sum(F.col("copies") * (1 - F.col("bad")))
+    tallies = staged(each.groupBy("word").agg(bad.alias("bad"), other.alias("other")), "word-tallies")
+    sums = tallies.where("word <> ''").agg(F.sum(F.col("bad") + 1), F.sum(F.col("other") + 1)).first()
+
+    # The odds of the empty word are the prior.
+    offset = F.when(F.col("word") == "", 0.0).otherwise(log((sums[1] or 1) / (sums[0] or 1)))
+    odds = tallies.select("word", (F.log((F.col("bad") + 1) / (F.col("other") + 1)) + offset).alias("odds"))
+    # Added up in order, so that rounding is the same in every run.
+    score = F.aggregate(F.array_sort(F.collect_list("odds")), F.lit(0.0), lambda total, x: total + x)
+    return each.join(odds, "word").groupBy("address").agg(score.alias("score")).where("score > 0").select("address")
 
 
 def with_verdict(pages: DataFrame, url: str = "url", rules: dict[str, str] = RULES, seeds: tuple[str, ...] = SEEDS) -> DataFrame:
@@ -125,37 +164,16 @@ def with_verdict(pages: DataFrame, url: str = "url", rules: dict[str, str] = RUL
     A null address has no words and gets the verdict of the prior.  Columns
     already called by one of the four names are replaced.
     """
-    spark = pages.sparkSession
     host, path = host_and_path(F.col(f"`{url}`"))
-    parts = pages.select(host.alias("_host"), path.alias("_path"))
-
-    # A part of a host without a hyphen may be several words written together.
-    apart = F.regexp_replace("_host", r"(?<![^.])[^.-]+(?![^.])", "")
-    names = F.split(F.lower(F.concat_ws("/", apart, "_path")), "[^\\p{L}]+")
-    counted = parts.select(F.explode(names).alias("word")).where("word <> ''").groupBy("word").count()
-    frequent = counted.orderBy(F.desc("count"), "word").limit(WORDS).collect()
-    counts = dict.fromkeys(seeds, 1) | {r["word"]: r["count"] for r in frequent}
-    segmenter = spark.sparkContext.broadcast(Segmenter(counts))
-
-    seeded = F.arrays_overlap("words", F.array(*[F.lit(f"{part}:{s}") for s in seeds for part in "hp"]))
-    split = parts.select(_words_of(segmenter).alias("words")).select("words", seeded.cast("int").alias("bad"))
-    # An empty word stands for the address itself, which gives the prior.
-    words = split.select("bad", F.explode(F.array_append("words", F.lit(""))).alias("word"))
-    tallies = words.groupBy("word").agg(F.sum("bad").alias("bad"), F.sum(1 - F.col("bad")).alias("other"))
-    ranked = tallies.orderBy(F.col("word") != "", F.desc(F.col("bad") + F.col("other")), "word").limit(WORDS + 1)
-    table = {r["word"]: (r["bad"], r["other"]) for r in ranked.collect()}
-    addresses = table.pop("", (0, 0))
-    model = spark.sparkContext.broadcast(NaiveBayes(table, addresses))
-
-    def unwanted(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        pairs = zip(hosts.to_pylist(), paths.to_pylist())
-        return pa.array([model.value.score(segmenter.value.words(h, p)) > 0 for h, p in pairs], pa.bool_())
-
-    judged = F.when(F.arrow_udf(unwanted, "boolean").asNondeterministic()("_host", "_path"), "block").otherwise("allow")
+    addresses = pages.select(host.alias("host"), path.alias("path")).groupBy("host", "path").agg(F.count("*").alias("copies"))
+    addresses = staged(addresses.withColumn("address", F.monotonically_increasing_id()), "addresses")
+    unwanted = addresses.join(_unwanted(addresses, seeds), "address")
+    unwanted = unwanted.select(F.col("host").alias("_host"), F.col("path").alias("_path"), F.lit("block").alias("_judged"))
     said = reduce(lambda rest, rule: F.when(F.col("rule") == rule, rules[rule]).otherwise(rest), rules, F.col("_judged"))
     return (
         pages.withColumns({"_host": host, "_path": path})
-        .withColumn("_judged", judged)
+        .join(unwanted, ["_host", "_path"], "left")
+        .withColumn("_judged", F.coalesce("_judged", F.lit("allow")))
         .withColumn("rule", matching_rule(F.col("_host"), F.col("_path"), rules))
         .withColumn("verdict", F.when(F.col("rule").isNull(), F.col("_judged")).otherwise(said))
         .withColumns({"host": F.col("_host"), "path": F.col("_path")})

@@ -240,6 +240,15 @@ def test_url_parts_and_rules(spark):
     assert {u: got[u] for u in urls} == urls
 
 
+def test_rare_words_keep_their_odds(spark):
+    """A word used once still counts beside more than 100,000 frequent ones."""
+    words = [f"{i:06}".translate(str.maketrans("0123456789", "bcdfghjklm")) for i in range(100_010)]
+    common = ["http:///" + "/".join(half) for half in (words[::2], words[1::2])]
+    pages = spark.createDataFrame([(u,) for u in ["http://escort/", *common, *common]], "url string")
+    got = {r.host: r.verdict for r in url_filter.with_verdict(pages).select("host", "verdict").collect()}
+    assert got == {"escort": "block", "": "allow"}
+
+
 def test_segmentation():
     segmenter = url_filter.Segmenter({"cheap": 3, "pills": 5, "the": 100, "he": 4})
     assert segmenter.split("thecheappills") == ["the", "cheap", "pills"]
