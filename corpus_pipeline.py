@@ -24,13 +24,15 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near
-    duplicates, and one of rows that repeat both id and text.  Documents
-    without an id are only dropped as exact repeats."""
-    prints = staged(simhash.with_fingerprint(docs.select("doc_id", "text")).drop("text"), "simhash")
-    groups = simhash.near_duplicates(prints.where("doc_id is not null"))
-    others = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    """Keeps one document of each group of near duplicates: that with the
+    smallest id, or any if none has an id.  Rows are told apart by a number of
+    their own, as ids may be missing or repeated."""
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    rows = staged(simhash.with_fingerprint(numbered, name="_fingerprint"), "simhash")
+    groups = simhash.near_duplicates(rows.select("doc_id", "_row", "_fingerprint"), "_row", "_fingerprint")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

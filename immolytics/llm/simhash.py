@@ -107,12 +107,15 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", fingerprint: str
     null.  All other columns stay.
     """
     fp = F.col(f"`{fingerprint}`")
-    groups = documents.groupBy(fp.alias("fingerprint")).agg(F.min(f"`{key}`").alias("node"), F.count("*").alias("copies"))
-    groups = staged(groups, "fingerprints")
-    components = connected_components(links(groups.where("node is not null").select("node", "fingerprint")))
+    groups = documents.groupBy(fp.alias("fingerprint")).agg(F.min(f"`{key}`").alias("lowest"), F.count("*").alias("copies"))
+    groups = staged(groups.withColumn("node", F.col("fingerprint")), "fingerprints")
+    # Keys may be null or repeated, so the fingerprints themselves are linked.
+    components = staged(groups.join(connected_components(links(groups.select("node", "fingerprint"))), "node"), "components")
+    names = components.groupBy("component").agg(F.min("lowest").alias("name"))
+    linked = components.join(names, "component").select("fingerprint", "name")
     # Only fingerprints that have company need a lookup; the others are their own component.
-    linked = groups.join(components, "node", "left").where("copies > 1 or component is not null")
-    named = linked.select(F.col("fingerprint").alias("_shared"), F.coalesce("component", "node").alias("_component"))
+    copied = groups.where("copies > 1").join(linked, "fingerprint", "left_anti").select("fingerprint", "lowest")
+    named = linked.union(copied).toDF("_shared", "_component")
     joined = documents.join(named, fp == F.col("_shared"), "left")
     component = F.coalesce("_component", F.col(f"`{key}`")).alias("component_id")
     return joined.select(*[F.col(f"`{c}`") for c in documents.columns if c != "component_id"], component)

@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 from xxhash import xxh64_intdigest
 
+import corpus_pipeline
 from immolytics.llm import (
     byte_bpe,
     components,
@@ -87,6 +88,19 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, direct):
     assert {r.doc_id: r.component_id for r in got.collect()} == component
 
 
+def test_near_duplicates_link_over_rows_without_key(spark):
+    prints = spark.createDataFrame([(1, 0), (None, 0b11), (2, 0b1111), (3, 0xFF << 40)], "doc_id long, fingerprint long")
+    got = {r.fingerprint: r.component_id for r in simhash.near_duplicates(prints).collect()}
+    assert got == {0: 1, 0b11: 1, 0b1111: 1, 0xFF << 40: 3}
+
+
+def test_near_duplicates_are_dropped_row_by_row(spark):
+    a, b, c = (prose(seed, 80) for seed in (11, 12, 13))
+    docs = spark.createDataFrame([(None, a), (None, a.upper()), (3, b), (5, b.upper()), (5, c)], "doc_id long, text string")
+    left = [(r.doc_id, r.text.lower()) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(left, key=str) == sorted([(None, a), (3, b), (5, c)], key=str)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(900, 901), (901, 901), (None, 5)], "a long, b long")
     got = {r.node: r.component for r in components.connected_components(links).collect()}
