@@ -14,7 +14,7 @@ learns the words that keep them company.
 from __future__ import annotations
 
 from functools import reduce
-from math import log
+from math import inf, log
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,7 +33,6 @@ RULES = {
 }
 # Words of topics that are not wanted.
 SEEDS = ("adult", "ads", "bet", "bets", "casino", "escort", "pills", "poker", "porn", "sex", "spam", "viagra", "xxx")
-LONGEST = 24
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -70,14 +69,18 @@ class Segmenter:
         self.cost = {word: log(total / count) for word, count in counts.items()}
         # An unknown word is rarer than any known one, the more so the longer it is.
         self.unknown, self.per_letter = log(total) + 1, log(10)
+        self.longest = max(map(len, counts), default=0)
 
     def split(self, name: str) -> list[str]:
         best, cut = [0.0], [0]
+        # Cost and place of the best start of an unknown word, which is the same for every end.
+        unknown = (inf, 0)
         for end in range(1, len(name) + 1):
-            options = (
-                (best[start] + self.cost.get(name[start:end], self.unknown + self.per_letter * (end - start)), start)
-                for start in range(max(0, end - LONGEST), end)
-            )
+            unknown = min(unknown, (best[end - 1] - self.per_letter * (end - 1), end - 1))
+            options = [(unknown[0] + self.unknown + self.per_letter * end, unknown[1])]
+            for start in range(max(0, end - self.longest), end):
+                if (word := name[start:end]) in self.cost:
+                    options.append((best[start] + self.cost[word], start))
             cost, start = min(options)
             best.append(cost)
             cut.append(start)
@@ -105,10 +108,11 @@ def _segmented(names: DataFrame, counts: DataFrame) -> DataFrame:
     Only the counts of words that occur in a name are brought to it, so no
     process holds all counts.
     """
-    total = counts.agg(F.sum("count")).first()[0] or 0
+    total, lengths = counts.agg(F.sum("count"), F.collect_set(F.length("word"))).first()
+    total, lengths = total or 0, F.array(*map(F.lit, lengths)).cast("array<int>")
     starts = names.where("name <> ''").select("name", F.explode(F.sequence(F.lit(1), F.length("name"))).alias("start"))
-    room = F.least(F.lit(LONGEST), F.length("name") - F.col("start") + 1)
-    pieces = starts.select("name", "start", F.explode(F.sequence(F.lit(1), room)).alias("size"))
+    fitting = F.filter(lengths, lambda size: size <= F.length("name") - F.col("start") + 1)
+    pieces = starts.select("name", "start", F.explode(fitting).alias("size"))
     inside = pieces.select("name", F.substring("name", F.col("start"), F.col("size")).alias("word")).join(counts, "word")
     found = inside.groupBy("name").agg(F.collect_set(F.struct("word", "count")).alias("found"))
 

@@ -268,3 +268,5 @@ def test_segmentation():
     assert segmenter.split("thecheappills") == ["the", "cheap", "pills"]
     assert "".join(segmenter.split("qx" * 30)) == "qx" * 30
     assert segmenter.split("") == []
+    long = "donaudampfschifffahrtsgesellschaft"
+    assert url_filter.Segmenter({long: 2, "donau": 3}).split("donau" + long) == ["donau", long]
