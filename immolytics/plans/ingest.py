@@ -4,9 +4,9 @@
 quarantine of rejected records, written in one pass as a Parquet table
 partitioned by status, so many small deliveries make few files.  Each
 write is an attempt that becomes visible when its files are committed; a
-rerun skips committed files and writes a new attempt for any file whose
-earlier attempt stopped before its commit, so every record is seen exactly
-once.
+rerun skips committed files.  It writes a new attempt for any file whose earlier
+attempt stopped before its commit, and for any that has grown or changed since,
+so every record is seen exactly once and none is missed.
 
 Nothing is overwritten: see ``immolytics.storage.CommittedTable``.
 
@@ -16,8 +16,8 @@ line) replaces the stored offer.  Merged rows keep the delivery they came
 from, so merging files one by one, in any order, or all at once gives the
 same table, and applying the same input twice changes nothing.
 
-``OfferTable`` is the lasting offer table: each merge adds the offers of new
-deliveries and leaves stored ones untouched; readers see the merged rows.
+``OfferTable`` is the lasting offer table.  It holds the merged rows, one part
+per scrape, and a merge rewrites only the scrapes that its deliveries touch.
 """
 
 from __future__ import annotations
@@ -43,6 +43,15 @@ from immolytics.storage import CommittedTable, fresh_dir, job_dir
 EXPORT_COLUMNS = ["lineId", "fileName", "lineNo", "receivedAt", "record"]
 
 
+def delivered_files(export: DataFrame) -> DataFrame:
+    """(fileName, version) of every delivered file.  The version changes with
+    the file's arrival, its number of records or any record, but not with the
+    order in which they are read."""
+    checksum = F.sum(F.xxhash64("lineNo", "receivedAt", "record").cast("decimal(38,0)"))
+    arrival = F.max("receivedAt").cast("string")
+    return export.groupBy("fileName").agg(F.concat_ws("/", arrival, F.count("*").cast("string"), checksum.cast("string")).alias("version"))
+
+
 class IngestTables:
     """The ingest's output under one folder: a committed table of all
     records, partitioned by ``status`` and committed per delivered file.
@@ -55,8 +64,8 @@ class IngestTables:
 
 
 def ingest_files(parsed: DataFrame, files: DataFrame, tables: IngestTables) -> None:
-    """Write the parsed records of ``files`` (one ``fileName`` column) as a
-    new attempt and commit those files."""
+    """Write the parsed records of ``files`` (their names and versions) as a new
+    attempt and commit those files."""
     valid = F.col("valid")
     rows = parsed.select(
         "lineId",
@@ -72,17 +81,21 @@ def ingest_files(parsed: DataFrame, files: DataFrame, tables: IngestTables) -> N
     tables.table.write(rows, files, partition_by=["status"])
 
 
+def of_files(export: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines of the named ``files``, spread over all cores.  The names are
+    broadcast when few enough, so lines are not shuffled to select them."""
+    return spread(export).join(maybe_broadcast(files.select("fileName"), MAX_BROADCAST_FILES), "fileName", "left_semi")
+
+
 def run_export_ingest(spark: SparkSession, export: DataFrame, tables: IngestTables) -> None:
-    """Ingest every file of ``export`` not yet committed under ``tables``."""
+    """Ingest every file of ``export`` that is not committed under ``tables``
+    as it is now."""
     require_columns(export, EXPORT_COLUMNS, "offer_export")
-    committed = tables.table.committed_units(spark).select("fileName")
-    pending_files = export.select("fileName").distinct().join(committed, "fileName", "left_anti")
-    if pending_files.isEmpty():
-        return
-    # The pending file names are broadcast when few enough, so the records
-    # are not shuffled by file to select them.
-    pending = spread(export).join(maybe_broadcast(pending_files, MAX_BROADCAST_FILES), "fileName", "left_semi")
-    ingest_files(parse_records(pending, spread_rows=False), pending_files, tables)
+    committed = tables.table.committed_units(spark)
+    pending = delivered_files(export).join(committed, ["fileName", "version"], "left_anti").persist()
+    if not pending.isEmpty():
+        ingest_files(parse_records(of_files(export, pending), spread_rows=False), pending, tables)
+    pending.unpersist()
 
 
 def ingested_schema() -> T.StructType:
@@ -163,25 +176,74 @@ def upsert_offers(offers: DataFrame, ingested: DataFrame) -> DataFrame:
     return merge_deliveries(offers, ingested).select(*WOHNUNG_NAMES)
 
 
+# Stands for the starting table among the merged files.
+STARTING_TABLE = ""
+
+
+def stored_version(table: DataFrame) -> str:
+    """Identifies the stored files that ``table`` reads, without reading rows."""
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return str(files.agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0])
+
+
 class OfferTable:
-    """Offers merged from deliveries, under one folder.  A delivered file is
-    added once, whole, and committed; repeated merges skip it."""
+    """The merged offers, stored under one folder in a part per scrape.
+
+    A merge reads the parts that its deliveries touch, writes them anew and
+    commits them together; the other parts stay as they are.  Then it commits
+    the delivered files, so repeated merges skip them; one that stopped in
+    between is repeated, which changes nothing.
+    """
 
     def __init__(self, root: str):
-        self.deliveries = CommittedTable(root.rstrip("/") + "/deliveries", "fileName", T.StringType())
+        self.parts = CommittedTable(root.rstrip("/") + "/parts", "scrape", T.StringType())
+        self.files = CommittedTable(root.rstrip("/") + "/files", "fileName", T.StringType())
+
+    def _rows(self, spark: SparkSession) -> DataFrame:
+        schema = T.StructType([*ingested_schema().fields, T.StructField("scrape", T.StringType())])
+        return self.parts.read(spark, schema)
+
+    def _store(self, rows: DataFrame, scrapes: DataFrame, files: DataFrame) -> None:
+        scrape = F.coalesce("date", F.lit("")).alias("scrape")
+        self.parts.write(rows.select("*", scrape), scrapes.select(scrape).distinct(), partition_by=["scrape"])
+        self.files.write(files, files)
+
+    def start(self, offers: DataFrame, export: DataFrame | None = None) -> None:
+        """Begin anew with ``offers`` and all deliveries of ``export``."""
+        spark = offers.sparkSession
+        none = spark.createDataFrame([], "fileName string, version string")
+        incoming = valid_offers(parse_records(export)) if export is not None else spark.createDataFrame([], ingested_schema())
+        before = self.parts.committed_units(spark).select(F.col("scrape").alias("date"))
+        scrapes = offers.select("date").union(incoming.select("date")).union(before)
+        start = spark.createDataFrame([(STARTING_TABLE, stored_version(offers))], none.schema)
+        self._store(merge_deliveries(offers, incoming), scrapes, start.union(delivered_files(export) if export is not None else none))
 
     def merge(self, export: DataFrame) -> None:
-        """Add the valid offers of all files of ``export`` not merged yet."""
-        merged = self.deliveries.committed_units(export.sparkSession).select("fileName")
-        files = export.select("fileName").distinct().join(merged, "fileName", "left_anti")
-        if files.isEmpty():
-            return
-        new = spread(export).join(maybe_broadcast(files, MAX_BROADCAST_FILES), "fileName", "left_semi")
-        self.deliveries.write(valid_offers(parse_records(new, spread_rows=False)), files)
-
-    def read(self, offers: DataFrame) -> DataFrame:
-        """``offers`` merged with all deliveries, with delivery columns."""
-        return merge_deliveries(offers, self.deliveries.read(offers.sparkSession, ingested_schema()))
+        """Merge all files of ``export`` that have not been merged as they are."""
+        spark = export.sparkSession
+        files = delivered_files(export).join(self.files.committed_units(spark), ["fileName", "version"], "left_anti").persist()
+        if not files.isEmpty():
+            incoming = valid_offers(parse_records(of_files(export, files), spread_rows=False)).persist()
+            touched = incoming.select("date").where("scoutId is not null and date is not null").distinct()
+            scrapes = [r.date for r in touched.collect()]
+            stored = self._rows(spark).where(F.col("scrape").isin(scrapes))
+            self._store(merge_deliveries(stored, incoming), touched, files)
+            incoming.unpersist()
+        files.unpersist()
+
+    def follows(self, offers: DataFrame, export: DataFrame) -> bool:
+        """Whether all that was merged so far is still there unchanged."""
+        spark = offers.sparkSession
+        start = spark.createDataFrame([(STARTING_TABLE, stored_version(offers))], "fileName string, version string")
+        merged = self.files.committed_units(spark).select("fileName", "version").persist()
+        gone = merged.join(start.union(delivered_files(export)), ["fileName", "version"], "left_anti")
+        unchanged = not merged.isEmpty() and gone.isEmpty()
+        merged.unpersist()
+        return unchanged
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The merged offers with the delivery each came from."""
+        return self._rows(spark).drop("scrape")
 
 
 # -------------------------------------------------------------------- jobs
@@ -190,10 +252,12 @@ class OfferTable:
 def apartment_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the delivered exports into typed offer rows (written as a
     Parquet table, rejected records to a quarantine table) and return the
-    offer rows.  Reruns resume and never repeat a record."""
-    tables = default_tables(spark, data_dir)
-    run_export_ingest(spark, read_offer_export(spark, data_dir), tables)
-    return read_ingested(spark, tables)
+    offer rows of all files that are there.  Reruns resume, never repeat a record
+    and read files again that have changed."""
+    tables, export = default_tables(spark, data_dir), read_offer_export(spark, data_dir)
+    run_export_ingest(spark, export, tables)
+    there = maybe_broadcast(export.select("fileName").distinct(), MAX_BROADCAST_FILES)
+    return read_ingested(spark, tables).join(there, "fileName", "left_semi").select(*[f.name for f in ingested_schema().fields])
 
 
 def convert_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,7 +267,7 @@ def convert_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_dir(spark, "csv_conversion", folder)
     read_csv_records(spark, folder).write.parquet(root + "/lines")
     records, tables = spark.read.parquet(root + "/lines"), IngestTables(root)
-    ingest_files(parse_records(records), records.select("fileName").distinct(), tables)
+    ingest_files(parse_records(records), delivered_files(records), tables)
     return read_ingested(spark, tables).select(*WOHNUNG_NAMES, "fileName", F.col("lineNo").alias("recordNo"))
 
 
@@ -265,10 +329,15 @@ def late_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apartment_offer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge deliveries not merged yet into the lasting offer table and return
-    it; rerunning with the same input writes nothing."""
+    it.  Rerunning with the same input writes nothing; when the starting table or
+    a merged delivery has changed since, the table is built anew."""
+    offers, export = read_wohnung(spark, data_dir), read_offer_export(spark, data_dir)
     table = OfferTable(job_dir(spark, "offers", dataset_path(data_dir, "wohnung"), dataset_path(data_dir, "offer_export")))
-    table.merge(read_offer_export(spark, data_dir))
-    return table.read(read_wohnung(spark, data_dir)).select(*WOHNUNG_NAMES)
+    if table.follows(offers, export):
+        table.merge(export)
+    else:
+        table.start(offers, export)
+    return table.read(spark).select(*WOHNUNG_NAMES)
 
 
 # Jobs of this module, each a function of (spark, data_dir).

@@ -69,12 +69,14 @@ def fresh_dir(spark: SparkSession, job: str, *inputs: str) -> str:
 class CommittedTable:
     """A Parquet table written in attempts, without overwriting anything.
 
-    Rows are written per unit of work (a delivered file, a micro-batch):
-    each write appends the rows under a new ``attempt`` partition and then
-    records (unit, attempt) in a commit table.  Readers see, for every unit,
-    the rows of its first committed attempt only.  An attempt that stopped
-    before its commit is never visible, and a unit written again after a
-    restart is not seen twice, so writes are exactly-once for readers.
+    Rows are written per unit of work (a delivered file, a micro-batch, a part
+    of a table): each write appends the rows under a new ``attempt`` partition
+    and then records (unit, attempt) in a commit table.  Readers see, for every
+    unit, the rows of its latest committed attempt only.  An attempt that
+    stopped before its commit is never visible, and a unit written again, after
+    a restart or because its input changed, replaces what it held, so writes are
+    exactly-once for readers.  A commit can keep the ``version`` of the input
+    that it stands for.
     """
 
     def __init__(self, root: str, unit: str, unit_type: T.DataType):
@@ -88,6 +90,7 @@ class CommittedTable:
         return T.StructType(
             [
                 T.StructField(self.unit, self.unit_type),
+                T.StructField("version", T.StringType()),
                 T.StructField("attempt", T.StringType()),
                 T.StructField("committedAt", T.TimestampType()),
             ]
@@ -95,23 +98,26 @@ class CommittedTable:
 
     def write(self, rows: DataFrame, units: DataFrame, partition_by: list[str] | None = None) -> None:
         """Append ``rows`` (which carry the unit column) as a new attempt and
-        commit the distinct ``units`` (one column, the unit)."""
+        commit the distinct ``units`` (the unit and, if kept, its version)."""
         attempt = uuid.uuid4().hex
         parts = ["attempt", *(partition_by or [])]
         rows.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy(*parts).parquet(self.data)
+        version = F.col("version") if "version" in units.columns else F.lit(None)
         units.select(
             F.col(self.unit).cast(self.unit_type).alias(self.unit),
+            version.cast("string").alias("version"),
             F.lit(attempt).alias("attempt"),
             F.current_timestamp().alias("committedAt"),
         ).write.mode("append").parquet(self.commits)
 
     def committed_units(self, spark: SparkSession) -> DataFrame:
-        """One row per committed unit with its first committed attempt."""
+        """One row per committed unit with its latest ``attempt`` and the
+        ``version`` of that."""
         commits = read_or_empty(spark, self.commits, self._commit_schema())
-        first = commits.groupBy(self.unit).agg(
-            F.min_by("attempt", F.struct("committedAt", "attempt")).alias("attempt")
+        latest = commits.groupBy(self.unit).agg(
+            F.max_by(F.struct("attempt", "version"), F.struct("committedAt", "attempt")).alias("__latest")
         )
-        return first
+        return latest.select(self.unit, "__latest.*")
 
     def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """The visible rows: ``schema`` columns (partition columns included)."""

@@ -2,10 +2,10 @@
 
 Each delivered file lands as its own Parquet file (its lines, header
 included) under a landing folder.  The ingest stream runs the batch ingest
-on every micro-batch, and the merge stream merges every micro-batch into the
-offer table that the batch merge uses too.  Both commit whole delivered files,
-so a replayed batch or a restart neither loses nor repeats any, and each batch
-costs work in proportion to its own size.
+on every micro-batch, and the merge stream merges every micro-batch into an
+offer table like that of the batch merge, rewriting the scrapes it touches.  Both
+commit whole delivered files, so a replayed batch or a restart neither loses nor
+repeats any.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from immolytics.plans.ingest import IngestTables, OfferTable, ingest_files, read_ingested
+from immolytics.plans.ingest import IngestTables, OfferTable, delivered_files, ingest_files, read_ingested
 from immolytics.sources.export_csv import parse_records
 from immolytics.sources.schemas import WOHNUNG_NAMES
 from immolytics.streaming.batches import file_stream, run_available
@@ -37,32 +37,20 @@ def stream_export_ingest(
     source = file_stream(spark, landing, EXPORT_SCHEMA, files_per_batch)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest_files(parse_records(batch), batch.select("fileName").distinct(), tables)
+        ingest_files(parse_records(batch), delivered_files(batch), tables)
 
     run_available(source.writeStream.foreachBatch(each_batch), checkpoint)
     return read_ingested(spark, tables)
 
 
 def stream_offer_upsert(
-    spark: SparkSession, landing: str, table_path: str, checkpoint: str, files_per_batch: int = 1
-) -> None:
-    """Merge every export file available under ``landing`` into the offer
-    table at ``table_path``."""
-    source = file_stream(spark, landing, EXPORT_SCHEMA, files_per_batch)
+    spark: SparkSession, offers: DataFrame, landing: str, table_path: str, checkpoint: str, files_per_batch: int = 1
+) -> DataFrame:
+    """Merge every export file available under ``landing`` into the offer table
+    at ``table_path``, which starts with ``offers``, and return the table."""
     table = OfferTable(table_path)
+    if table.files.committed_units(spark).isEmpty():
+        table.start(offers)
+    source = file_stream(spark, landing, EXPORT_SCHEMA, files_per_batch)
     run_available(source.writeStream.foreachBatch(lambda batch, _: table.merge(batch)), checkpoint)
-
-
-def current_offers(spark: SparkSession, offers: DataFrame, table_path: str) -> DataFrame:
-    """The offer table: ``offers`` (a starting table or an earlier snapshot)
-    merged with every delivery."""
-    return OfferTable(table_path).read(offers).select(*WOHNUNG_NAMES)
-
-
-def compact_offers(spark: SparkSession, offers: DataFrame, table_path: str, out_path: str) -> DataFrame:
-    """Write the current offers with their deliveries as a new snapshot at
-    ``out_path`` (which must not exist yet) and return it.  Later merges start
-    from the snapshot with a fresh table; late deliveries still lose against
-    newer ones in the snapshot."""
-    OfferTable(table_path).read(offers).write.parquet(out_path)
-    return spark.read.parquet(out_path)
+    return table.read(spark).select(*WOHNUNG_NAMES)

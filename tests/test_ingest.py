@@ -7,6 +7,7 @@ import datetime as dt
 import os
 import subprocess
 import sys
+import tempfile
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -16,6 +17,7 @@ from immolytics.plans import ingest
 from immolytics.sources.export_csv import parse_records
 from immolytics.sources.schemas import WOHNUNG_NAMES
 from tests.brute_force_csv import check_record, split_record
+from tests.inputs import write_tables
 
 
 def expected(path):
@@ -206,26 +208,46 @@ def test_wide_header_is_read_whole(spark):
     assert (row.date, row.reason) == ("Feb20", "field_count")
 
 
+EXPORT = "lineId bigint, fileName string, lineNo bigint, receivedAt timestamp, record string"
+
+
+def _delivery(name, month, *records):
+    at = dt.datetime(2020, month, 1, tzinfo=dt.timezone.utc)
+    return [(i, name, i, at, record) for i, record in enumerate([",".join(WOHNUNG_NAMES), *records])]
+
+
 def test_merging_file_by_file_equals_one_merge(spark, scratch):
-    """Three deliveries of one offer, merged in every order, with a snapshot
-    taken in between."""
+    """Three deliveries of one offer, merged in every order."""
     names = ["a.csv", "b.csv", "c.csv"]
-    lines = []
-    for i, name in enumerate(names):
-        at = dt.datetime(2020, 1 + i, 1, tzinfo=dt.timezone.utc)
-        record = _record(scoutId="1", date="Sep18", regio1=name)
-        lines += [(2 * i, name, 0, at, ",".join(WOHNUNG_NAMES)), (2 * i + 1, name, 1, at, record)]
-    schema = "lineId bigint, fileName string, lineNo bigint, receivedAt timestamp, record string"
-    export = spark.createDataFrame(lines, schema)
-    start = ingest.valid_offers(parse_records(export)).select(*WOHNUNG_NAMES).limit(0)
+    lines = [_delivery(name, 1 + i, _record(scoutId="1", date="Sep18", regio1=name)) for i, name in enumerate(names)]
+    none = spark.createDataFrame(sum(lines, []), EXPORT)
+    ingest.valid_offers(parse_records(none)).select(*WOHNUNG_NAMES).limit(0).write.parquet(f"{scratch}/none")
     for run, order in enumerate([(0, 1, 2), (2, 0, 1), (1, 2, 0)]):
-        offers = start
-        for step, i in enumerate(order):
-            table = ingest.OfferTable(f"{scratch}/{run}-{step}")
-            table.merge(export.where(export.fileName == names[i]))
-            table.read(offers).write.parquet(f"{scratch}/snapshot-{run}-{step}")
-            offers = spark.read.parquet(f"{scratch}/snapshot-{run}-{step}")
-        assert [r.regio1 for r in offers.collect()] == ["c.csv"]
+        table = ingest.OfferTable(f"{scratch}/{run}")
+        table.start(spark.read.parquet(f"{scratch}/none"))
+        for i in order:
+            table.merge(spark.createDataFrame(lines[i], EXPORT))
+        assert [r.regio1 for r in table.read(spark).collect()] == ["c.csv"]
+
+
+def test_a_merge_rewrites_only_the_scrapes_it_touches(spark, scratch):
+    records = [_record(scoutId=str(i), date=date, regio1="a") for i, date in enumerate(["Sep18", "May19", "Oct19"])]
+    export = spark.createDataFrame(_delivery("a.csv", 1, *records), EXPORT)
+    ingest.valid_offers(parse_records(export)).select(*WOHNUNG_NAMES).write.parquet(f"{scratch}/start")
+    table = ingest.OfferTable(f"{scratch}/table")
+    table.start(spark.read.parquet(f"{scratch}/start"))
+
+    def stored():
+        return {(r.scrape, r.attempt) for r in table.parts.committed_units(spark).collect()}
+
+    before = stored()
+    update = spark.createDataFrame(_delivery("b.csv", 2, _record(scoutId="1", date="May19", regio1="b"), _record(date="Oct19")), EXPORT)
+    table.merge(update)
+    assert {scrape for scrape, _ in stored() - before} == {"May19"}
+    again = stored()
+    table.merge(update)
+    assert stored() == again
+    assert sorted((r.scoutId, r.regio1) for r in table.read(spark).collect()) == [(0, "a"), (1, "b"), (2, "a")]
 
 
 def test_second_merge_writes_nothing(spark, data_root):
@@ -234,6 +256,29 @@ def test_second_merge_writes_nothing(spark, data_root):
     assert sorted(ingest.apartment_offer_upsert(spark, path).inputFiles()) == sorted(first)
 
 
+def test_grown_changed_and_withdrawn_deliveries(spark, data_root, scratch):
+    """Files that are delivered again under a known name: one longer, one with
+    another record, one unchanged, one no longer there, and a new one."""
+    template = os.path.join(data_root, "sf0.01")
+    record = lambda i, label: _record(scoutId=str(i), date="Sep18", regio1=label)
+    first = [("grown", 1, [1]), ("changed", 1, [2]), ("same", 1, [3]), ("withdrawn", 1, [4])]
+    second = [("grown", 1, [1, 5, 6]), ("changed", 1, [7]), ("same", 1, [3]), ("new", 2, [8, 3])]
+    offers = [{"scoutId": i, "date": "Sep18", "regio1": "start"} for i in (2, 4, 9)]
+    for files in (first, second):
+        lines = sum((_delivery(name, month, *[record(i, name) for i in ids]) for name, month, ids in files), [])
+        for old in os.listdir(scratch):
+            os.rename(f"{scratch}/{old}", tempfile.mkdtemp(prefix="immolytics-test-") + "/old")
+        rows = [dict(zip(("lineId", "fileName", "lineNo", "receivedAt", "record"), line)) for line in lines]
+        write_tables(spark, template, scratch, {"offer_export": rows, "wohnung": offers})
+        for _ in range(2):
+            got = sorted((r.fileName, r.scoutId) for r in ingest.apartment_export_ingest(spark, scratch).collect())
+            assert got == sorted((name, i) for name, _, ids in files for i in ids)
+            merged = {r.scoutId: r.regio1 for r in ingest.apartment_offer_upsert(spark, scratch).collect()}
+            want = {o["scoutId"]: o["regio1"] for o in offers}
+            want.update({i: name for name, _, ids in sorted(files, key=lambda f: f[1]) for i in ids})
+            assert merged == want
+
+
 CONTINUED = """
 import sys
 from pyspark.sql import SparkSession

@@ -1,5 +1,5 @@
 """Stream jobs on small arriving files: a restart continues without loss
-or repeats, and the merged offers survive compaction."""
+or repeats."""
 
 from __future__ import annotations
 
@@ -35,21 +35,15 @@ def test_word_stream_restart(spark, data_root, scratch):
     assert spark_rows(again) == spark_rows(text.corpus_word_frequencies(spark, path))
 
 
-def test_offer_merge_and_compaction(spark, data_root, scratch):
+def test_offer_merge_continues(spark, data_root, scratch):
+    """Stopped after half of the files, then restarted over all of them."""
     path = os.path.join(data_root, "sf0.1")
-    export = read_offer_export(spark, path)
+    export, base = read_offer_export(spark, path), read_wohnung(spark, path)
     files = sorted(r.fileName for r in export.select("fileName").distinct().collect())
-    for i, name in enumerate(files):
-        _land(export.where(F.col("fileName") == name), f"{scratch}/in/{i:03d}")
-    exports.stream_offer_upsert(spark, f"{scratch}/in/*", f"{scratch}/log", f"{scratch}/ckpt", files_per_batch=4)
-    base = read_wohnung(spark, path)
-    merged = exports.current_offers(spark, base, f"{scratch}/log")
-    want = spark_rows(ingest.apartment_offer_upsert(spark, path))
-    assert spark_rows(merged) == want
-    # Merges continue from the snapshot, here with the same deliveries again.
-    snapshot = exports.compact_offers(spark, base, f"{scratch}/log", f"{scratch}/snapshot")
-    assert spark_rows(exports.current_offers(spark, snapshot, f"{scratch}/next")) == want
-    assert spark_rows(exports.current_offers(spark, snapshot, f"{scratch}/log")) == want
+    for half in (files[::2], files[1::2]):
+        _land(export.where(F.col("fileName").isin(half)), f"{scratch}/in/{len(half)}-{half[0]}")
+        merged = exports.stream_offer_upsert(spark, base, f"{scratch}/in/*", f"{scratch}/table", f"{scratch}/ckpt", files_per_batch=4)
+    assert spark_rows(merged) == spark_rows(ingest.apartment_offer_upsert(spark, path))
 
 
 def test_uncommitted_attempt_is_invisible(spark, scratch):
