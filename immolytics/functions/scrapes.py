@@ -14,3 +14,10 @@ def scrape_month(c: Column) -> Column:
     month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.substring(c, 1, 3))
     year = F.regexp_extract(c, r"^[A-Z][a-z]{2}([0-9]{2})\z", 1).try_cast("int")
     return F.when(month > 0, (12 * year + month).cast("int"))
+
+
+def utc_month(c: Column) -> Column:
+    """Months from the start of 2000 to a timestamp's month in UTC, whatever
+    the session's time zone; January 2000 is 1, as for scrapes."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros(c) / 86_400_000_000).cast("int"))
+    return 12 * (F.year(day) - 2000) + F.month(day)

@@ -38,7 +38,7 @@ from immolytics.sources.tables import (
     read_wohnung,
     require_columns,
 )
-from immolytics.storage import CommittedTable, fresh_dir, job_dir
+from immolytics.storage import CommittedTable, fresh_dir, job_dir, stored_version
 
 EXPORT_COLUMNS = ["lineId", "fileName", "lineNo", "receivedAt", "record"]
 
@@ -180,12 +180,6 @@ def upsert_offers(offers: DataFrame, ingested: DataFrame) -> DataFrame:
 STARTING_TABLE = ""
 
 
-def stored_version(table: DataFrame) -> str:
-    """Identifies the stored files that ``table`` reads, without reading rows."""
-    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-    return str(files.agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0])
-
-
 class OfferTable:
     """The merged offers, stored under one folder in a part per scrape.
 

@@ -66,6 +66,21 @@ def fresh_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{job_dir(spark, job, *inputs)}/run-{uuid.uuid4().hex}"
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder of the shared storage and read back, so
+    that later steps neither recompute it nor depend on the executors that made
+    it.  The folder's retention removes the files."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_version(table: DataFrame) -> str:
+    """Identifies the stored files that ``table`` reads, without reading rows."""
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return str(files.agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0])
+
+
 class CommittedTable:
     """A Parquet table written in attempts, without overwriting anything.
 
