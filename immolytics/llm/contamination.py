@@ -4,42 +4,44 @@ A passage is a window of ``WINDOW`` consecutive words of a benchmark item,
 or the whole item if that is shorter.  Of all short word sequences (grams)
 within a window, the one with the smallest hash is its fingerprint; equal
 windows have equal fingerprints, so every shared window is found although
-only about one gram in five is looked up.  Each hit is then extended: the
-windows around the gram are compared word by word.
-
-The benchmark is cut into blocks of a bounded number of words.  Each block
-is sent to the tasks and held against all documents, so documents are never
-shuffled and the size of the benchmark only adds passes.
+only about one gram in five is looked up.
+
+Fingerprints of both sides are joined in two steps.  Those of the benchmark
+set the bits of a filter of fixed size, so a document's task knows which of its
+own can't match and sends nothing for them.  The others are extended to the
+windows around them, and these are joined with the benchmark's passages word by
+word.  Neither the benchmark nor a document passes through any one process as a
+whole, and a larger benchmark needs no further pass.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from immolytics.llm.filters import bit_filter
 from immolytics.llm.staging import staged
+from immolytics.operators.columns import unused
+from immolytics.operators.sizing import maybe_broadcast
 from immolytics.sources.tables import read_dataset
 
 WINDOW = 13
 GRAM = 5
-# Benchmark words held by a task at a time: about 100 MB with their index.
-BLOCK_WORDS = 300_000
 # Contaminated from one hit word in this many.
 SHARE = 20
+# The filter's size as a power of two.
+FILTER_BITS = 24
+# Texts with hits that are sent to all documents; with more, both are shuffled.
+FEW_TEXTS = 20_000
 
 # Lower-cases A-Z and blanks ASCII characters that belong to no word.
 _WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256)
 )
-_FACTORS = np.array([pow(0x9E3779B97F4A7C15, i + 1, 1 << 64) for i in range(GRAM)], np.uint64)
-
-RESULT = "struct<n_words: bigint, hit: array<int>, items: array<string>>"
-_RESULT_ARROW = pa.struct({"n_words": pa.int64(), "hit": pa.list_(pa.int32()), "items": pa.list_(pa.string())})
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_FACTOR = 0x5851F42D4C957F2D
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -47,98 +49,96 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_WORD_BYTES).split()
 
 
-def winnow(ids: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the grams that are the smallest (the last of
-    equals) in some window of ``window`` words."""
-    gram = min(GRAM, window)
-    count = len(ids) - gram + 1
-    hashes = np.zeros(count, np.uint64)
-    for i in range(gram):
-        hashes += ids[i : i + count].astype(np.uint64) * _FACTORS[i]
-    hashes ^= hashes >> np.uint64(29)
-    hashes *= np.uint64(0xBF58476D1CE4E5B9)
-    span = window - gram + 1
-    views = np.lib.stride_tricks.sliding_window_view(hashes, span)[:, ::-1]
-    chosen = np.unique(np.arange(len(views)) + span - 1 - views.argmin(axis=1))
-    return chosen, hashes[chosen]
-
-
-class PassageIndex:
-    """The passages of some benchmark items, by fingerprint and by words."""
-
-    def __init__(self, items: list[tuple[str | None, list[bytes]]], window: int = WINDOW):
-        self.words: dict[bytes, int] = {}
-        self.passages: dict[int, dict[bytes, set]] = defaultdict(lambda: defaultdict(set))
-        prints: dict[int, list] = defaultdict(list)
-        for item, words in items:
-            if not words:
-                continue
-            size = min(window, len(words))
-            ids = np.array([self.words.setdefault(w, len(self.words) + 1) for w in words], np.int32)
-            for i in range(len(ids) - size + 1):
-                self.passages[size][ids[i : i + size].tobytes()].add(item)
-            prints[size].append(winnow(ids, size)[1])
-        self.prints = {size: np.unique(np.concatenate(p)) for size, p in prints.items()}
-        self.passages = {size: dict(p) for size, p in self.passages.items()}
-
-    def search(self, words: list[bytes]) -> tuple[set[int], set]:
-        """Positions of the words inside any passage, and the items hit."""
-        get = self.words.get
-        ids = np.fromiter((get(w, 0) for w in words), np.int32, len(words))
-        hit: set[int] = set()
-        items: set = set()
-        for size, prints in self.prints.items():
-            if len(ids) < size:
-                continue
-            places, hashes = winnow(ids, size)
-            at = np.minimum(np.searchsorted(prints, hashes), len(prints) - 1)
-            found = places[prints[at] == hashes]
-            reach = size - min(GRAM, size)
-            starts = {s for p in found.tolist() for s in range(max(0, p - reach), min(p, len(ids) - size) + 1)}
-            for s in starts:
-                if owners := self.passages[size].get(ids[s : s + size].tobytes()):
-                    hit.update(range(s, s + size))
-                    items |= owners
-        return hit, items
-
-
-def _blocks(benchmark: DataFrame, item: str, text: str, words: int) -> Iterator[list[tuple[str | None, list[bytes]]]]:
-    """The items in blocks of about ``words`` words, one at a time."""
-    block, held = [], 0
-    for row in benchmark.select(F.col(f"`{item}`").cast("string"), F.col(f"`{text}`")).toLocalIterator():
-        block.append((row[0], words_of(row[1])))
-        held += len(block[-1][1])
-        if held >= words:
-            yield block
-            block, held = [], 0
-    yield block
-
-
-def _marker(index) -> Column:
-    """A function of (text, earlier result) that adds the hits of ``index``."""
-
-    def mark(texts: pa.Array, earlier: pa.Array) -> pa.Array:
+class Text:
+    """The words of a text, joined by spaces, with hashes of their sequences."""
+
+    def __init__(self, text: str | None):
+        words = words_of(text)
+        self.count, self.joined = len(words), b" ".join(words)
+        codes = np.frombuffer(self.joined, np.uint8)
+        gaps = np.flatnonzero(codes == 32)
+        self.starts, self.ends = np.append(0, gaps + 1), np.append(gaps, len(codes))
+        powers, self.inverse = (np.cumprod(np.full(len(codes) + 1, f, np.uint64)) for f in (_FACTOR, pow(_FACTOR, -1, 1 << 64)))
+        self.sums = np.append(np.uint64(0), np.cumsum((codes + np.uint64(1)) * powers[:-1]))
+
+    def winnow(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places and filter bits of the grams that are the smallest (the last
+        of equals) in some window of ``size`` words."""
+        gram = min(GRAM, size)
+        first = np.arange(self.count - gram + 1)
+        begin, end = self.starts[first], self.ends[first + gram - 1]
+        hashes = (self.sums[end] - self.sums[begin]) * self.inverse[begin]
+        hashes = (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+        span = size - gram + 1
+        views = np.lib.stride_tricks.sliding_window_view(hashes, span)[:, ::-1]
+        chosen = np.unique(np.arange(len(views)) + span - 1 - views.argmin(axis=1))
+        return chosen, hashes[chosen] >> np.uint64(64 - FILTER_BITS)
+
+    def window(self, start: int, size: int) -> bytes:
+        return self.joined[self.starts[start] : self.ends[start + size - 1]]
+
+    def candidates(self, known: np.ndarray, sizes: list[int]) -> dict[int, list[int]]:
+        """Starts of the windows of each size around the grams that ``known``
+        lets pass."""
+        found = {}
+        for size in sizes:
+            if self.count >= size:
+                places, own = self.winnow(size)
+                places, reach = places[known[own]], size - min(GRAM, size)
+                around = (places[:, None] - np.arange(reach + 1)).ravel()
+                found[size] = np.unique(around[(around >= 0) & (around <= self.count - size)]).tolist()
+        return found
+
+
+def _passages(benchmark: DataFrame, item: str, text: str) -> DataFrame:
+    """(item, size, passage, place): every passage and, for some of them, the
+    filter bit of a fingerprint."""
+    kind = "array<struct<size: int, passage: string, place: bigint>>"
+    arrow = pa.list_(pa.struct({"size": pa.int32(), "passage": pa.string(), "place": pa.int64()}))
+
+    def cut(texts: pa.Array) -> pa.Array:
         found = []
-        for text, before in zip(texts, earlier):
-            words = words_of(text.as_py())
-            hit, items = index.value.search(words)
-            if before.is_valid:
-                hit.update(before["hit"].as_py())
-                items.update(before["items"].as_py())
-            found.append({"n_words": len(words), "hit": sorted(hit), "items": sorted(items - {None})})
-        return pa.array(found, _RESULT_ARROW)
+        for own in map(Text, texts.to_pylist()):
+            size = min(WINDOW, own.count)
+            places = own.winnow(size)[1].tolist() if size else []
+            windows = range(own.count - size + 1) if size else []
+            # There are never more fingerprints than windows.
+            found.append([{"size": size, "passage": own.window(i, size).decode(), "place": places[i] if i < len(places) else None} for i in windows])
+        return pa.array(found, arrow)
+
+    items = benchmark.select(F.col(f"`{item}`").cast("string").alias("item"), F.col(f"`{text}`").alias("text"))
+    return items.select("item", F.inline(F.arrow_udf(cut, kind).asNondeterministic()("text")))
+
+
+def _text_key(text: Column) -> Column:
+    return F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256)
 
-    return F.arrow_udf(mark, RESULT).asNondeterministic()
+
+def _hits(documents: DataFrame, benchmark: DataFrame, text: str, item: str, item_text: str) -> DataFrame:
+    """(key, hit, items) of every different text with a passage."""
+    passages = staged(_passages(benchmark, item, item_text), "passages")
+    sizes = sorted(r["size"] for r in passages.select("size").distinct().collect())
+    known = documents.sparkSession.sparkContext.broadcast(bit_filter(passages.select("place").where("place is not null"), FILTER_BITS))
+    kind = "array<struct<start: int, size: int, passage: string>>"
+    arrow = pa.list_(pa.struct({"start": pa.int32(), "size": pa.int32(), "passage": pa.string()}))
+
+    def search(texts: pa.Array) -> pa.Array:
+        found = []
+        for own in map(Text, texts.to_pylist()):
+            windows = own.candidates(known.value, sizes).items()
+            found.append([{"start": s, "size": size, "passage": own.window(s, size).decode()} for size, starts in windows for s in starts])
+        return pa.array(found, arrow)
+
+    column = F.col(f"`{text}`")
+    near = documents.select(_text_key(column).alias("key"), F.inline(F.arrow_udf(search, kind).asNondeterministic()(column)))
+    found = near.distinct().join(passages.select("passage", "item").distinct(), "passage")
+    spans = F.collect_set(F.struct("start", "size"))
+    covered = F.flatten(F.transform(spans, lambda s: F.sequence(s["start"], s["start"] + s["size"] - 1)))
+    return found.groupBy("key").agg(F.array_sort(F.array_distinct(covered)).alias("hit"), F.array_sort(F.collect_set("item")).alias("items"))
 
 
 def with_passages(
-    documents: DataFrame,
-    benchmark: DataFrame,
-    text: str = "text",
-    name: str = "passages",
-    item: str = "item_id",
-    item_text: str = "text",
-    block_words: int = BLOCK_WORDS,
+    documents: DataFrame, benchmark: DataFrame, text: str = "text", name: str = "passages", item: str = "item_id", item_text: str = "text"
 ) -> DataFrame:
     """``documents`` with a struct column ``name``: ``n_words``, the sorted
     positions of the words inside any benchmark passage (``hit``) and the
@@ -146,15 +146,20 @@ def with_passages(
 
     Null and empty texts have no words and no hits; items without words hit
     nothing; an item without an id marks words but is not named; repeated
-    items count once per id.  All other columns stay.
+    items count once per id.  All other columns stay.  ``documents`` are read
+    twice, so they should be stored.
     """
-    marked = documents.withColumn(name, F.lit(None).cast(RESULT))
-    for number, block in enumerate(_blocks(benchmark, item, item_text, block_words)):
-        if number:
-            marked = staged(marked, "passages")
-        index = documents.sparkSession.sparkContext.broadcast(PassageIndex(block))
-        marked = marked.withColumn(name, _marker(index)(F.col(f"`{text}`"), F.col(f"`{name}`")))
-    return marked
+    key, hit, items = unused([*documents.columns, name], "_key", "_hit", "_items")
+    found = staged(_hits(documents, benchmark, text, item, item_text), "hits").toDF(key, hit, items)
+    column = F.col(f"`{text}`")
+    joined = documents.withColumn(key, _text_key(column)).join(maybe_broadcast(found, FEW_TEXTS), key, "left")
+    result = F.struct(
+        F.coalesce(F.regexp_count(column, F.lit(_WORD)), F.lit(0)).cast("bigint").alias("n_words"),
+        F.coalesce(hit, F.array().cast("array<int>")).alias("hit"),
+        F.coalesce(items, F.array().cast("array<string>")).alias("items"),
+    )
+    columns = [F.col(f"`{c}`") for c in documents.columns if c != name]
+    return joined.select(*columns, result.alias(name))
 
 
 def contaminated(passages: str = "passages") -> Column:

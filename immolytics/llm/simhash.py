@@ -27,8 +27,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from immolytics.llm.components import connected_components
 from immolytics.llm.staging import staged
+from immolytics.operators.columns import unused
+from immolytics.operators.components import connected_components
 from immolytics.sources.tables import read_dataset
 
 DISTANCE = 2
@@ -115,9 +116,9 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", fingerprint: str
     linked = components.join(names, "component").select("fingerprint", "name")
     # Only fingerprints that have company need a lookup; the others are their own component.
     copied = groups.where("copies > 1").join(linked, "fingerprint", "left_anti").select("fingerprint", "lowest")
-    named = linked.union(copied).toDF("_shared", "_component")
-    joined = documents.join(named, fp == F.col("_shared"), "left")
-    component = F.coalesce("_component", F.col(f"`{key}`")).alias("component_id")
+    shared, named = unused([*documents.columns, "component_id"], "_shared", "_component")
+    joined = documents.join(linked.union(copied).toDF(shared, named), fp == F.col(shared), "left")
+    component = F.coalesce(named, F.col(f"`{key}`")).alias("component_id")
     return joined.select(*[F.col(f"`{c}`") for c in documents.columns if c != "component_id"], component)
 
 

@@ -16,11 +16,14 @@ from __future__ import annotations
 from functools import reduce
 from math import inf, log
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from immolytics.llm.filters import bit_filter
 from immolytics.llm.staging import staged
+from immolytics.operators.columns import unused
 from immolytics.sources.tables import read_dataset
 
 # Host and path of a rule, and what it says.
@@ -35,6 +38,12 @@ RULES = {
 SEEDS = ("adult", "ads", "bet", "bets", "casino", "escort", "pills", "poker", "porn", "sex", "spam", "viagra", "xxx")
 
 
+# Letters by which longer words are first looked up, and the filter's size as a power of two.
+HEAD = 8
+FILTER_BITS = 22
+_FACTOR = 0x5851F42D4C957F2D
+
+
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """Host (A-Z lower-cased) and path of an address; both empty if it is
     null or has no ``://``."""
@@ -69,7 +78,7 @@ class Segmenter:
         self.cost = {word: log(total / count) for word, count in counts.items()}
         # An unknown word is rarer than any known one, the more so the longer it is.
         self.unknown, self.per_letter = log(total) + 1, log(10)
-        self.longest = max(map(len, counts), default=0)
+        self.lengths = sorted({len(word) for word in counts})
 
     def split(self, name: str) -> list[str]:
         best, cut = [0.0], [0]
@@ -78,9 +87,11 @@ class Segmenter:
         for end in range(1, len(name) + 1):
             unknown = min(unknown, (best[end - 1] - self.per_letter * (end - 1), end - 1))
             options = [(unknown[0] + self.unknown + self.per_letter * end, unknown[1])]
-            for start in range(max(0, end - self.longest), end):
-                if (word := name[start:end]) in self.cost:
-                    options.append((best[start] + self.cost[word], start))
+            for size in self.lengths:
+                if size > end:
+                    break
+                if (word := name[end - size : end]) in self.cost:
+                    options.append((best[end - size] + self.cost[word], end - size))
             cost, start = min(options)
             best.append(cost)
             cut.append(start)
@@ -102,63 +113,123 @@ def _word_counts(addresses: DataFrame, seeds: tuple[str, ...]) -> DataFrame:
     return alone.unionByName(known).groupBy("word").agg(F.greatest(F.sum("copies"), F.lit(1)).alias("count"))
 
 
+def _piece_places(text: str):
+    """A function that gives the filter bits of the pieces of ``text`` from its
+    starts and sizes, either of which may be an array."""
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1)
+    powers, inverse = (np.cumprod(np.full(len(codes), f, np.uint64)) for f in (_FACTOR, pow(_FACTOR, -1, 1 << 64)))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * powers)])
+
+    def places(starts, sizes, salt: int = 0) -> np.ndarray:
+        hashes = (sums[starts + sizes] - sums[starts]) * inverse[starts] + np.uint64(salt)
+        hashes ^= hashes >> np.uint64(32)
+        return (hashes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - FILTER_BITS)
+
+    return places
+
+
+class WordFilter:
+    """Tells which pieces of a name may be counted words.
+
+    It has a fixed number of bits however many words there are; with very many,
+    more pieces pass that are none.  Words of at least ``HEAD`` letters are first
+    known by these, so long names aren't tried in every length everywhere.
+    """
+
+    def __init__(self, bits: np.ndarray, lengths: list[int]):
+        sizes = np.array(sorted(lengths), np.int64)
+        self.bits, self.short, self.long = bits, sizes[sizes < HEAD].tolist(), sizes[sizes >= HEAD]
+
+    @staticmethod
+    def places(word: str) -> list[int]:
+        """The bits that a counted word sets."""
+        of, start = _piece_places(word), np.zeros(1, np.int64)
+        own = of(start, len(word)).tolist()
+        return own + of(start, HEAD, 1).tolist() if len(word) >= HEAD else own
+
+    def pieces(self, name: str) -> list[str]:
+        """All different pieces of ``name`` that may be counted words."""
+        of, found = _piece_places(name), set()
+        for size in self.short:
+            starts = np.arange(len(name) - size + 1)
+            found.update(name[s : s + size] for s in starts[self.bits[of(starts, size)]].tolist())
+        starts = np.arange(len(name) - HEAD + 1) if len(self.long) else np.arange(0)
+        for start in starts[self.bits[of(starts, HEAD, 1)]].tolist():
+            sizes = self.long[self.long <= len(name) - start]
+            found.update(name[start : start + s] for s in sizes[self.bits[of(start, sizes)]].tolist())
+        return list(found)
+
+
+def _word_filter(counts: DataFrame) -> WordFilter:
+    """The filter of all counted words, put together by Spark."""
+
+    def places(words: pa.Array) -> pa.Array:
+        return pa.array([WordFilter.places(word) for word in words.to_pylist()], pa.list_(pa.int64()))
+
+    place = counts.select(F.explode(F.arrow_udf(places, "array<bigint>").asNondeterministic()("word")))
+    return WordFilter(bit_filter(place, FILTER_BITS), counts.agg(F.collect_set(F.length("word"))).first()[0])
+
+
 def _segmented(names: DataFrame, counts: DataFrame) -> DataFrame:
     """Every ``name`` with the ``words`` it is made of.
 
-    Only the counts of words that occur in a name are brought to it, so no
-    process holds all counts.
+    Each task sorts out which pieces of its names may be words; only these are
+    looked up, and their counts brought to the name.  So no process holds all
+    counts, and a long name costs little more than its length.
     """
-    total, lengths = counts.agg(F.sum("count"), F.collect_set(F.length("word"))).first()
-    total, lengths = total or 0, F.array(*map(F.lit, lengths)).cast("array<int>")
-    starts = names.where("name <> ''").select("name", F.explode(F.sequence(F.lit(1), F.length("name"))).alias("start"))
-    fitting = F.filter(lengths, lambda size: size <= F.length("name") - F.col("start") + 1)
-    pieces = starts.select("name", "start", F.explode(fitting).alias("size"))
-    inside = pieces.select("name", F.substring("name", F.col("start"), F.col("size")).alias("word")).join(counts, "word")
-    found = inside.groupBy("name").agg(F.collect_set(F.struct("word", "count")).alias("found"))
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    known = names.sparkSession.sparkContext.broadcast(_word_filter(counts))
+    names = staged(names.where("name <> ''").withColumn("id", F.monotonically_increasing_id()), "distinct-names")
+
+    def pieces(texts: pa.Array) -> pa.Array:
+        return pa.array([known.value.pieces(name) for name in texts.to_pylist()], pa.list_(pa.string()))
 
     def split(texts: pa.Array, founds: pa.Array) -> pa.Array:
-        known = ({f["word"]: f["count"] for f in found or ()} for found in founds.to_pylist())
-        words = (Segmenter(counts, total).split(name) for name, counts in zip(texts.to_pylist(), known))
+        counted = ({f["word"]: f["count"] for f in found or ()} for found in founds.to_pylist())
+        words = (Segmenter(counts, total).split(name) for name, counts in zip(texts.to_pylist(), counted))
         return pa.array(words, pa.list_(pa.string()))
 
+    inside = names.select("id", F.explode(F.arrow_udf(pieces, "array<string>").asNondeterministic()("name")).alias("word"))
+    found = inside.join(counts, "word").groupBy("id").agg(F.collect_set(F.struct("word", "count")).alias("found"))
     words = F.arrow_udf(split, "array<string>").asNondeterministic()("name", "found")
-    return names.join(found, "name", "left").select("name", words.alias("words"))
+    return names.join(found, "id", "left").select("name", words.alias("words"))
 
 
 def _words(addresses: DataFrame, seeds: tuple[str, ...]) -> DataFrame:
-    """The ``words`` of every address, each marked as host (``h:``) or path
-    (``p:``), and whether a seed word is among them (``bad``, 0 or 1).  An
-    empty word stands for the address itself."""
+    """The ``words`` of every address that has any, each marked as host (``h:``)
+    or path (``p:``), and whether a seed word is among them (``bad``, 0 or 1)."""
 
     def names(part: str) -> Column:
         found = F.regexp_extract_all(F.lower({"h": "host", "p": "path"}[part]), F.lit("[\\p{L}\\p{Nl}\\p{No}]+"), F.lit(0))
         return F.transform(found, lambda name: F.struct(F.lit(part).alias("part"), name.alias("name")))
 
-    itself = F.array(F.struct(F.lit("").alias("part"), F.lit("").alias("name")))
-    used = addresses.select("address", "copies", F.inline(F.concat(names("h"), names("p"), itself)))
+    used = addresses.select("address", "copies", F.inline(F.concat(names("h"), names("p"))))
     counts = staged(_word_counts(addresses, seeds), "word-counts")
     split = staged(_segmented(used.select("name").distinct(), counts), "names")
     marked = F.transform("words", lambda word: F.concat_ws(":", "part", word))
     words = used.join(split, "name").groupBy("address", "copies").agg(F.flatten(F.collect_list(marked)).alias("words"))
     seeded = F.arrays_overlap("words", F.array(*[F.lit(f"{part}:{s}") for s in seeds for part in "hp"]))
-    return words.select("address", "copies", seeded.cast("int").alias("bad"), F.array_append("words", F.lit("")).alias("words"))
+    return words.select("address", "copies", seeded.cast("int").alias("bad"), "words")
 
 
 def _unwanted(addresses: DataFrame, seeds: tuple[str, ...]) -> DataFrame:
     """The ``address`` numbers that naive Bayes takes for unwanted, with the
     log odds of all words."""
     words = staged(_words(addresses, seeds), "address-words")
+    all_copies = addresses.agg(F.sum("copies")).first()[0] or 0
+    bad_copies = words.agg(F.sum(F.col("copies") * F.col("bad"))).first()[0] or 0
+    prior = log((bad_copies + 1) / (all_copies - bad_copies + 1))
+
     each = words.select("address", "copies", "bad", F.explode("words").alias("word"))
     bad, other = F.sum(F.col("copies") * F.col("bad")), F.sum(F.col("copies") * (1 - F.col("bad")))
     tallies = staged(each.groupBy("word").agg(bad.alias("bad"), other.alias("other")), "word-tallies")
-    sums = tallies.where("word <> ''").agg(F.sum(F.col("bad") + 1), F.sum(F.col("other") + 1)).first()
-
-    # The odds of the empty word are the prior.
-    offset = F.when(F.col("word") == "", 0.0).otherwise(log((sums[1] or 1) / (sums[0] or 1)))
-    odds = tallies.select("word", (F.log((F.col("bad") + 1) / (F.col("other") + 1)) + offset).alias("odds"))
+    sums = tallies.agg(F.sum(F.col("bad") + 1), F.sum(F.col("other") + 1)).first()
+    odds = tallies.select("word", (F.log((F.col("bad") + 1) / (F.col("other") + 1)) + log((sums[1] or 1) / (sums[0] or 1))).alias("odds"))
     # Added up in order, so that rounding is the same in every run.
-    score = F.aggregate(F.array_sort(F.collect_list("odds")), F.lit(0.0), lambda total, x: total + x)
-    return each.join(odds, "word").groupBy("address").agg(score.alias("score")).where("score > 0").select("address")
+    score = F.aggregate(F.array_sort(F.collect_list("odds")), F.lit(prior), lambda total, x: total + x)
+    unwanted = each.join(odds, "word").groupBy("address").agg(score.alias("score")).where("score > 0").select("address")
+    # Addresses without words only have the prior.
+    return unwanted.union(addresses.select("address").join(words, "address", "left_anti")) if prior > 0 else unwanted
 
 
 def with_verdict(pages: DataFrame, url: str = "url", rules: dict[str, str] = RULES, seeds: tuple[str, ...] = SEEDS) -> DataFrame:
@@ -172,17 +243,13 @@ def with_verdict(pages: DataFrame, url: str = "url", rules: dict[str, str] = RUL
     addresses = pages.select(host.alias("host"), path.alias("path")).groupBy("host", "path").agg(F.count("*").alias("copies"))
     addresses = staged(addresses.withColumn("address", F.monotonically_increasing_id()), "addresses")
     unwanted = addresses.join(_unwanted(addresses, seeds), "address")
-    unwanted = unwanted.select(F.col("host").alias("_host"), F.col("path").alias("_path"), F.lit("block").alias("_judged"))
-    said = reduce(lambda rest, rule: F.when(F.col("rule") == rule, rules[rule]).otherwise(rest), rules, F.col("_judged"))
-    return (
-        pages.withColumns({"_host": host, "_path": path})
-        .join(unwanted, ["_host", "_path"], "left")
-        .withColumn("_judged", F.coalesce("_judged", F.lit("allow")))
-        .withColumn("rule", matching_rule(F.col("_host"), F.col("_path"), rules))
-        .withColumn("verdict", F.when(F.col("rule").isNull(), F.col("_judged")).otherwise(said))
-        .withColumns({"host": F.col("_host"), "path": F.col("_path")})
-        .drop("_host", "_path", "_judged")
-    )
+    own_host, own_path, judged, decided = unused([*pages.columns, "host", "path", "rule", "verdict"], "_host", "_path", "_judged", "_rule")
+    unwanted = unwanted.select(F.col("host").alias(own_host), F.col("path").alias(own_path), F.lit("block").alias(judged))
+    rule = matching_rule(F.col(own_host), F.col(own_path), rules)
+    said = reduce(lambda rest, r: F.when(F.col(decided) == r, rules[r]).otherwise(rest), rules, F.coalesce(judged, F.lit("allow")))
+    joined = pages.withColumns({own_host: host, own_path: path}).join(unwanted, [own_host, own_path], "left").withColumn(decided, rule)
+    found = {"host": F.col(own_host), "path": F.col(own_path), "rule": F.col(decided), "verdict": said}
+    return joined.withColumns(found).select(*[F.col(f"`{c}`") for c in pages.columns if c not in found], *found)
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import base64
+import math
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 import corpus_pipeline
 from immolytics.llm import (
     byte_bpe,
-    components,
     contamination,
     exact_repeats,
     personal_data,
@@ -26,6 +28,7 @@ from immolytics.llm import (
     toxicity,
     url_filter,
 )
+from immolytics.operators import components
 from tests.llm.rows import odd_documents, prose
 
 SPACE = r"[^\x20\x09-\x0D]+"
@@ -108,15 +111,17 @@ def test_components_of_a_long_chain(spark):
     assert components.connected_components(links.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("block_words", [contamination.BLOCK_WORDS, 20])
-def test_passages_equal_a_scan_of_every_window(spark, block_words):
+@pytest.mark.parametrize("few", [contamination.FEW_TEXTS, 0])
+def test_passages_equal_a_scan_of_every_window(spark, monkeypatch, few):
+    """Also with more hits than are sent to all documents."""
+    monkeypatch.setattr(contamination, "FEW_TEXTS", few)
     passage = prose(8, 30)
     items = [(1, passage), (2, "Short Item 7"), (3, None), (4, passage), (None, "mat mat"), (5, "...")]
     texts = [None, "", passage, "x " + " ".join(passage.split()[4:18]), " ".join(passage.split()[:12]), "a short item, 7 mat-mat", prose(9, 50)]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower())
-    for row in contamination.with_passages(documents, benchmark, block_words=block_words).collect():
+    for row in contamination.with_passages(documents, benchmark).collect():
         own, hit, found = words(row.text), set(), set()
         for item, text in items:
             sought = words(text)
@@ -270,3 +275,55 @@ def test_segmentation():
     assert segmenter.split("") == []
     long = "donaudampfschifffahrtsgesellschaft"
     assert url_filter.Segmenter({long: 2, "donau": 3}).split("donau" + long) == ["donau", long]
+
+
+def test_long_addresses(spark):
+    """Runs of thousands of letters, alone and in company, are judged like any
+    others; the filter passes every counted word."""
+    pick = random.Random(1)
+    runs = ["".join(pick.choice("abcdefghijklmnop") for _ in range(pick.randrange(1000, 3000))) for _ in range(300)]
+    urls = [f"http://h/{run}" for run in runs] + [f"http://{runs[0]}casino{runs[1]}.net/", *["http://casino.net/"] * 200, *["http://fine.net/a"] * 400]
+    got = url_filter.with_verdict(spark.createDataFrame([(u,) for u in urls], "url string").withColumn("_host", F.lit("own")))
+    verdicts = {(r.url, r._host): r.verdict for r in got.collect()}
+    assert {u for (u, own), v in verdicts.items() if v == "block"} == {"http://casino.net/", urls[300]}
+    assert {own for _, own in verdicts} == {"own"}
+
+    words = ["a", "see", "casinos", "gluecksspiel", "gluecksspiele", runs[2]]
+    bits = np.zeros(1 << url_filter.FILTER_BITS, bool)
+    bits[[place for word in words for place in url_filter.WordFilter.places(word)]] = True
+    known = url_filter.WordFilter(bits, [len(w) for w in words])
+    assert set(words) <= set(known.pieces("x" + "".join(words) + "y"))
+    assert len(known.pieces(runs[5])) < 20
+
+
+def test_words_that_keep_company_with_seeds(spark):
+    """A page is blocked for words that stand beside seed words elsewhere,
+    though it has none itself."""
+    urls = [f"http://s{i}.net/jackpot/casino/" for i in range(30)] + [f"http://s{i}.net/garden/tools/" for i in range(60)]
+    pages = spark.createDataFrame([(u,) for u in [*urls, "http://new.net/jackpot/", "http://new.net/garden/"]], "url string")
+    got = {r.url: r.verdict for r in url_filter.with_verdict(pages).collect()}
+    assert got["http://new.net/jackpot/"] == "block" and got["http://new.net/garden/"] == "allow"
+
+
+@pytest.mark.parametrize("good,bad,drawn", [(5, 7, 6), (40, 3, 20), (2 * 10**12, 10**12, 12)])
+def test_draws_follow_the_exact_distribution(good, bad, drawn):
+    generator, times = np.random.default_rng(6), 20_000
+    found = Counter(sharding.draw(generator, good, bad, drawn) for _ in range(times))
+    for k in range(drawn + 1):
+        exact = math.comb(good, k) * math.comb(bad, drawn - k) / math.comb(good + bad, drawn)
+        assert abs(found[k] - times * exact) <= 5 * math.sqrt(times * exact) + 1e-9 + (exact > 0)
+
+
+def test_every_window_keeps_a_fingerprint():
+    """Even if all fingerprints pass, the windows around them are all there are."""
+    text = contamination.Text(prose(12, 200))
+    everything = np.ones(1 << contamination.FILTER_BITS, bool)
+    found = text.candidates(everything, [1, 3, 7, 13, 500])
+    assert found == {size: list(range(text.count - size + 1)) for size in (1, 3, 7, 13)}
+
+
+def test_helper_columns_do_not_clash(spark):
+    names = ("_shared", "_component", "_row", "_part", "_target")
+    documents = odd_documents(spark).withColumns({name: F.lit("own") for name in names})
+    for got in (simhash.near_duplicates(simhash.with_fingerprint(documents)), sharding.shuffled_shards(documents, 3)):
+        assert {tuple(r[n] for n in names) for r in got.collect()} == {("own",) * len(names)}
