@@ -46,9 +46,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replaces personal data by its kind and counts the characters anew; a
     null text stays null."""
-    found = personal_data.with_spans(docs, name="_spans")
-    text = found.withColumn("text", personal_data.masked(F.col("text"), F.col("_spans")))
-    return text.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    masked = personal_data.with_masked_text(docs)
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -18,7 +18,6 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
-from itertools import chain
 from operator import itemgetter
 
 import numpy as np
@@ -206,6 +205,14 @@ def train(signs: list[str], counts: np.ndarray) -> set[str]:
     return {s for s, value in zip(signs, inputs @ weights) if value > 0}
 
 
+def _accepted(documents: DataFrame, text: str) -> list[str]:
+    """The combinations of signs that the classifier, trained on these
+    documents, takes for personal data."""
+    every = documents.select(F.explode(candidates(F.col(f"`{text}`"))).alias("span"))
+    counted = every.groupBy("span.signs").count().orderBy("signs").collect()
+    return sorted(train([r["signs"] for r in counted], np.array([r["count"] for r in counted], float)))
+
+
 def with_spans(documents: DataFrame, text: str = "text", name: str = "spans") -> DataFrame:
     """``documents`` with the personal data of ``text`` as an array of spans
     in the column ``name``: every strict span and the candidates that the
@@ -213,29 +220,36 @@ def with_spans(documents: DataFrame, text: str = "text", name: str = "spans") ->
 
     Null and empty texts have no spans; all other columns stay.
     """
-    every = documents.select(F.explode(candidates(F.col(f"`{text}`"))).alias("span"))
-    counted = every.groupBy("span.signs").count().orderBy("signs").collect()
-    accepted = sorted(train([r["signs"] for r in counted], np.array([r["count"] for r in counted], float)))
+    accepted = _accepted(documents, text)
     keep = lambda span: span["strict"] | span["signs"].isin(accepted)
     return documents.withColumn(name, candidates(F.col(f"`{text}`"))).withColumn(name, F.filter(name, keep))
 
 
-def _mask(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    masked = []
-    for text, found in zip(texts.to_pylist(), spans.to_pylist()):
-        parts, end = [], 0
-        for span in found or []:
-            if span["start"] >= end:
-                parts += [text[end : span["start"]], f"<{span['kind'].upper()}>"]
-            end = max(end, span["end"])
-        masked.append("".join(chain(parts, [text[end:]])) if parts else text)
-    return pa.array(masked, pa.string())
+def mask(text: str, spans: list[tuple]) -> str:
+    """The text with each span (kind, start, end, ...) replaced by its kind,
+    such as ``<EMAIL>``; spans that overlap give one replacement."""
+    parts, end = [], 0
+    for kind, start, stop, *_ in spans:
+        if start >= end:
+            parts += [text[end:start], f"<{kind.upper()}>"]
+        end = max(end, stop)
+    return "".join([*parts, text[end:]])
+
+
+def with_masked_text(documents: DataFrame, text: str = "text") -> DataFrame:
+    """``documents`` with the personal data that ``with_spans`` finds in
+    ``text`` replaced by its kind.
+
+    Spans are found and replaced in one go, so no text enters a Python process
+    twice.  A null text stays null; all other columns stay.
+    """
+    accepted = set(_accepted(documents, text))
 
+    def masked(texts: pa.Array) -> pa.Array:
+        personal = lambda t: [s for s in find_spans(t) if s[3] or s[4] in accepted]
+        return pa.array((mask(t.as_py(), personal(t.as_py())) if t.is_valid else None for t in texts), pa.string())
 
-def masked(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind, such as ``<EMAIL>``;
-    spans that overlap give one replacement."""
-    return F.arrow_udf(_mask, "string").asNondeterministic()(text, spans)
+    return documents.withColumn(text, F.arrow_udf(masked, "string").asNondeterministic()(F.col(f"`{text}`")))
 
 
 def listed(spans: Column) -> Column:

@@ -173,9 +173,14 @@ def test_span_classifier_follows_reliable_labelers():
 
 def test_masking(spark):
     documents = spark.createDataFrame([(1, "write a.b@example.com now"), (2, None), (3, "none")], "doc_id long, text string")
-    found = personal_data.with_spans(documents)
-    got = {r.doc_id: r.m for r in found.select("doc_id", personal_data.masked(found["text"], found["spans"]).alias("m")).collect()}
-    assert got == {1: "write <EMAIL> now", 2: None, 3: "none"}
+    masked = personal_data.with_masked_text(documents)
+    assert masked.columns == documents.columns
+    assert {r.doc_id: r.text for r in masked.collect()} == {1: "write <EMAIL> now", 2: None, 3: "none"}
+
+
+def test_masking_joins_overlapping_spans():
+    spans = [("email", 2, 6), ("phone", 4, 9), ("ip", 10, 12)]
+    assert personal_data.mask("0123456789abcd", spans) == "01<EMAIL>9<IP>cd"
 
 
 def test_tokens_equal_the_rank_file(spark):
