@@ -148,6 +148,7 @@ def test_repeats_equal_a_scan_in_order(spark, monkeypatch):
                 gone |= set(range(i, i + 13))
         kept = " ".join(w for i, w in enumerate(words) if i not in gone)
         assert (got[row.doc_id].n_words, got[row.doc_id].n_removed, got[row.doc_id].kept) == (len(words), len(gone), kept)
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("packs_")]
 
 
 def test_strict_personal_data():
