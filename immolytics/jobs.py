@@ -7,14 +7,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from immolytics.plans import history, identity, ingest, market, postal, quality, report, search, surroundings, text, trends, valuation
+from immolytics.plans import history, identity, ingest, market, postal, quality, regions, report, search, similar, surroundings, text, trends, valuation
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 
 def catalogue() -> dict[str, Job]:
     """Job name -> function of (spark, data_dir)."""
-    modules = [report, postal, market, quality, text, history, ingest, valuation, surroundings, identity, search, trends]
+    modules = [report, postal, market, quality, text, history, ingest, valuation, surroundings, identity, search, trends, similar, regions]
     jobs: dict[str, Job] = {}
     for module in modules:
         for name in getattr(module, "JOBS", []):

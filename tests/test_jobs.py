@@ -12,7 +12,7 @@ from immolytics.jobs import catalogue
 
 def test_catalogue_lists_every_batch_job():
     jobs = catalogue()
-    assert len(jobs) == 56
+    assert len(jobs) == 65
     for name, fn in jobs.items():
         assert fn.__name__ == name
         assert list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]

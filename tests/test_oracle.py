@@ -11,7 +11,7 @@ import pytest
 from immolytics.plans import sql
 from tests.compare import assert_same, duck
 
-MODULES = ["report", "postal", "market", "quality", "text", "history", "ingest", "valuation", "surroundings", "identity", "search", "trends"]
+MODULES = ["report", "postal", "market", "quality", "text", "history", "ingest", "valuation", "surroundings", "identity", "search", "trends", "similar"]
 
 
 def job(name):
