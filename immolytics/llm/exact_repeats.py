@@ -7,7 +7,9 @@ document with a smaller id.  Repeats are found with fixed-block anchors:
     ``WINDOW`` words contains a whole block of the other document, so the
     blocks are the index and every rolling run of ``BLOCK`` words probes it.
 2.  Hits are extended: the windows around each hit are compared as a whole,
-    and overlapping ones make up the maximal repeats.
+    and overlapping ones make up the maximal repeats.  Two hashes stand for a
+    window, one of its bytes and one of its words; 96 bits keep chance matches
+    out of the largest corpora.
 
 Both steps ask the whole corpus about each run of words, which would mean a
 shuffled row per word.  Instead documents are packed a few megabytes
@@ -54,14 +56,19 @@ def _powers(factor: int, count: int) -> np.ndarray:
 
 class Distinct:
     """The different values of an array in ascending order, and per value a
-    summary of what belongs to its occurrences."""
+    summary of what belongs to its occurrences.  With ``checks``, equal values
+    are only the same if their checks are equal too."""
 
-    def __init__(self, values: np.ndarray):
-        self.order = np.argsort(values, kind="stable")
+    def __init__(self, values: np.ndarray, checks: np.ndarray | None = None):
+        self.order = np.argsort(values, kind="stable") if checks is None else np.lexsort((checks, values))
         ordered = values[self.order]
         new = np.append(True, ordered[1:] != ordered[:-1])[: len(values)]
+        if checks is not None:
+            checks = checks[self.order]
+            new[1:] |= checks[1:] != checks[:-1]
         self.starts = np.flatnonzero(new)
         self.values = ordered[self.starts]
+        self.checks = None if checks is None else checks[self.starts]
         self.which = np.empty(len(values), np.int64)
         self.which[self.order] = np.cumsum(new) - 1
 
@@ -99,6 +106,16 @@ class Pack:
         hashes ^= hashes >> np.uint64(32)
         return first, hashes * np.uint64(0x9E3779B97F4A7C15)
 
+    def checks(self, first: np.ndarray) -> np.ndarray:
+        """A second hash of the windows that start at the words ``first``, made
+        of their words one after another."""
+        _, words = self.runs(1)
+        hashes = np.zeros(len(first), np.uint64)
+        for i in range(WINDOW):
+            hashes = (hashes ^ words[first + i]) * np.uint64(_FACTOR)
+            hashes ^= hashes >> np.uint64(29)
+        return (hashes >> np.uint64(32)).astype(np.uint32)
+
     def blocks(self) -> tuple[np.ndarray, Distinct, np.ndarray]:
         """Runs of a block's length: where they start, the different ones,
         and a 32-bit key of each.  The key's last bits tell whether the run is
@@ -119,7 +136,8 @@ class Pack:
         near = np.cumsum(near)
         first, hashes = self.runs(WINDOW)
         hit = near[first + WINDOW - BLOCK + 1] > near[first]
-        first, windows = first[hit], Distinct(hashes[hit])
+        first = first[hit]
+        windows = Distinct(hashes[hit], self.checks(first))
         return first, windows, windows.each(np.minimum, self.ids[self.doc[first]])
 
     def removed(self, hits: np.ndarray, earlier: np.ndarray) -> np.ndarray:
@@ -179,18 +197,19 @@ def _sender(groups: int):
                 pa.array([number] * len(used), pa.int64()),
                 pa.array(used.astype(np.int32)),
                 pa.array([runs.values[i:j].tobytes() if answers else b"" for i, j in parts], pa.binary()),
+                pa.array([runs.checks[i:j].tobytes() if answers else b"" for i, j in parts], pa.binary()),
                 pa.array([extra[i:j].tobytes() for i, j in parts], pa.binary()),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["pack", "part", "hashes", "extra"])
+            yield pa.RecordBatch.from_arrays(columns, ["pack", "part", "hashes", "checks", "extra"])
 
     return send
 
 
 def _reply(table: pa.Table) -> pa.Table:
     """One bit for every run in one range of hash values."""
-    hashes, extra = (b"".join(table.column(c).to_pylist()) for c in ("hashes", "extra"))
+    hashes, checks, extra = (b"".join(table.column(c).to_pylist()) for c in ("hashes", "checks", "extra"))
     if hashes:  # windows: does a smaller document have it?
-        runs, ids = Distinct(np.frombuffer(hashes, np.uint64)), np.frombuffer(extra, np.int64)
+        runs, ids = Distinct(np.frombuffer(hashes, np.uint64), np.frombuffer(checks, np.uint32)), np.frombuffer(extra, np.int64)
         bits, width = runs.each(np.minimum, ids)[runs.which] < ids, 8
     else:  # block runs: in the index, and in more than one document?
         keys = np.frombuffer(extra, np.uint32)
@@ -206,7 +225,7 @@ def _reply(table: pa.Table) -> pa.Table:
 
 def _answered(packs: DataFrame, groups: int, name: str) -> DataFrame:
     """``packs`` with the answers to what they send in the column ``name``."""
-    sent = packs.mapInArrow(_sender(groups), "pack bigint, part int, hashes binary, extra binary")
+    sent = packs.mapInArrow(_sender(groups), "pack bigint, part int, hashes binary, checks binary, extra binary")
     replies = sent.groupBy("part").applyInArrow(_reply, "pack bigint, part int, size int, bits binary")
     answers = replies.groupBy("pack").agg(F.array_sort(F.collect_list(F.struct("part", "size", "bits"))).alias(name))
     return packs.join(staged(answers, name), "pack", "left")

@@ -134,6 +134,17 @@ def test_passages_equal_a_scan_of_every_window(spark, monkeypatch, few):
         assert (row.passages.n_words, row.passages.hit, row.passages["items"]) == (len(own), sorted(hit), sorted(found))
 
 
+def test_windows_with_equal_hashes_are_told_apart():
+    """As if the hashes of all windows were the same."""
+    texts = [prose(1, 30), prose(2, 30), prose(1, 30)]
+    pack = exact_repeats.Pack([0, 1, 2], texts)
+    first, hashes = pack.runs(exact_repeats.WINDOW)
+    windows = exact_repeats.Distinct(np.zeros_like(hashes), pack.checks(first))
+    words = [tuple(w for t in texts for w in t.split())[i : i + 13] for i in first]
+    assert len(windows.values) == len(set(words)) == 2 * len(words) / 3
+    assert [windows.which[words.index(w)] for w in words] == windows.which.tolist()
+
+
 def test_repeats_equal_a_scan_in_order(spark, monkeypatch):
     monkeypatch.setattr(exact_repeats, "PACK_BYTES", 3000)
     shared = prose(20, 40).split()
