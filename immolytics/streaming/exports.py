@@ -6,6 +6,9 @@ on every micro-batch, and the merge stream merges every micro-batch into an
 offer table like that of the batch merge, rewriting the scrapes it touches.  Both
 commit whole delivered files, so a replayed batch or a restart neither loses nor
 repeats any.
+
+However its files are divided into batches, the result is the same.  Each batch
+has a fixed cost, so without a limit all files available make one batch.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ EXPORT_SCHEMA = T.StructType(
 
 
 def stream_export_ingest(
-    spark: SparkSession, landing: str, tables: IngestTables, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, landing: str, tables: IngestTables, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Ingest all export files available under ``landing`` into ``tables``
     and return the ingested offer rows."""
@@ -44,7 +47,7 @@ def stream_export_ingest(
 
 
 def stream_offer_upsert(
-    spark: SparkSession, offers: DataFrame, landing: str, table_path: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, offers: DataFrame, landing: str, table_path: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Merge every export file available under ``landing`` into the offer table
     at ``table_path``, which starts with ``offers``, and return the table."""
