@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from immolytics.functions.scrapes import scrape_month
 from immolytics.operators.parallel import spread
-from immolytics.operators.sizing import maybe_broadcast
+from immolytics.operators.sizing import fits_broadcast, maybe_broadcast
 from immolytics.sources.csv_files import read_csv_records
 from immolytics.sources.export_csv import MAX_BROADCAST_FILES, parse_records, rejected_records, valid_offers
 from immolytics.sources.schemas import WOHNUNG_NAMES, wohnung_struct
@@ -167,8 +167,15 @@ def merge_deliveries(offers: DataFrame, ingested: DataFrame) -> DataFrame:
     incoming = ingested.where(F.col("scoutId").isNotNull() & F.col("date").isNotNull())
     columns = [*WOHNUNG_NAMES, *DELIVERY]
     both = offers.select(*WOHNUNG_NAMES, *known).unionByName(incoming.select(*columns))
-    picked = both.groupBy("scoutId", "date").agg(F.max_by(F.struct(*columns), F.struct(*DELIVERY)).alias("__row"))
-    return picked.select(*[F.col("__row")[c].alias(c) for c in columns])
+    latest = lambda rows: rows.groupBy("scoutId", "date").agg(F.max_by(F.struct(*columns), F.struct(*DELIVERY)).alias("__row")).select("__row.*")
+    # Most offers have one row.  Only the others are moved, if few enough to be told apart by broadcast.
+    several = both.groupBy("scoutId", "date").agg(F.count("*").alias("n")).where("n > 1")
+    several = several.select(F.col("scoutId").alias("__scoutId"), F.col("date").alias("__date"))
+    if not fits_broadcast(several):
+        return latest(both)
+    same = F.col("scoutId").eqNullSafe(F.col("__scoutId")) & F.col("date").eqNullSafe(F.col("__date"))
+    of = lambda kind: both.join(F.broadcast(several), same, kind)
+    return of("left_anti").unionByName(latest(of("left_semi")))
 
 
 def upsert_offers(offers: DataFrame, ingested: DataFrame) -> DataFrame:
@@ -207,10 +214,12 @@ class OfferTable:
         spark = offers.sparkSession
         none = spark.createDataFrame([], "fileName string, version string")
         incoming = valid_offers(parse_records(export)) if export is not None else spark.createDataFrame([], ingested_schema())
+        incoming = incoming.persist()
         before = self.parts.committed_units(spark).select(F.col("scrape").alias("date"))
         scrapes = offers.select("date").union(incoming.select("date")).union(before)
         start = spark.createDataFrame([(STARTING_TABLE, stored_version(offers))], none.schema)
         self._store(merge_deliveries(offers, incoming), scrapes, start.union(delivered_files(export) if export is not None else none))
+        incoming.unpersist()
 
     def merge(self, export: DataFrame) -> None:
         """Merge all files of ``export`` that have not been merged as they are."""

@@ -113,7 +113,8 @@ class CommittedTable:
 
     def write(self, rows: DataFrame, units: DataFrame, partition_by: list[str] | None = None) -> None:
         """Append ``rows`` (which carry the unit column) as a new attempt and
-        commit the distinct ``units`` (the unit and, if kept, its version)."""
+        commit the distinct ``units`` (the unit and, if kept, its version), in one
+        small file, as every read goes through all commits."""
         attempt = uuid.uuid4().hex
         parts = ["attempt", *(partition_by or [])]
         rows.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy(*parts).parquet(self.data)
@@ -123,7 +124,7 @@ class CommittedTable:
             version.cast("string").alias("version"),
             F.lit(attempt).alias("attempt"),
             F.current_timestamp().alias("committedAt"),
-        ).write.mode("append").parquet(self.commits)
+        ).repartition(1).write.mode("append").parquet(self.commits)
 
     def committed_units(self, spark: SparkSession) -> DataFrame:
         """One row per committed unit with its latest ``attempt`` and the

@@ -12,6 +12,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from immolytics.plans import ingest
 from immolytics.sources.export_csv import parse_records
@@ -250,6 +251,23 @@ def test_a_merge_rewrites_only_the_scrapes_it_touches(spark, scratch):
     assert sorted((r.scoutId, r.regio1) for r in table.read(spark).collect()) == [(0, "a"), (1, "b"), (2, "a")]
 
 
+def test_a_merge_leaves_other_offers_and_few_files(spark, scratch):
+    """Offers made up for the test: copies, one without an id, and one that a
+    delivery replaces."""
+    rows = [_record(scoutId=i, date="Sep18", regio1="a") for i in ("1", "2", "2", "3")]
+    export = spark.createDataFrame(_delivery("a.csv", 1, *rows), EXPORT)
+    start = ingest.valid_offers(parse_records(export)).select(*WOHNUNG_NAMES)
+    start = start.unionByName(start.limit(1).withColumn("scoutId", F.lit(None).cast("bigint")))
+    start.write.parquet(f"{scratch}/start")
+    table = ingest.OfferTable(f"{scratch}/table")
+    table.start(spark.read.parquet(f"{scratch}/start"))
+    table.merge(spark.createDataFrame(_delivery("b.csv", 2, *[_record(scoutId=i, date="Sep18", regio1="b") for i in ("3", "4")]), EXPORT))
+    got = [(r.scoutId, r.regio1) for r in table.read(spark).collect()]
+    assert sorted(got, key=str) == [(1, "a"), (2, "a"), (3, "b"), (4, "b"), (None, "a")]
+    # One file of commits for the start and one for the merge, in both tables.
+    assert [len(spark.read.parquet(t.commits).inputFiles()) for t in (table.parts, table.files)] == [2, 2]
+
+
 def test_second_merge_writes_nothing(spark, data_root):
     path = os.path.join(data_root, "sf0.01")
     first = ingest.apartment_offer_upsert(spark, path).inputFiles()
