@@ -74,6 +74,8 @@ def word_rent_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = profile_tokens(read_wohnung(spark, data_dir))
     total = exact_quantiles(profiles.select("cleansedRent"), [], "cleansedRent", {"median": 0.5}).first()["median"]
     words = profiles.select("cleansedRent", F.explode(F.array_distinct("tokens")).alias("word"))
+    # Most pairs of word and rent are rare: counted where they meet, not also in every part of the offers.
+    words = words.repartition("word", "cleansedRent")
     levels = exact_quantiles(words, ["word"], "cleansedRent", {"medianRent": 0.5})
     ratio = F.try_divide(F.col("medianRent"), F.lit(total).cast("double"))
     return levels.select("word", F.col("n").alias("offers"), "medianRent", ratio.alias("rentRatio"))

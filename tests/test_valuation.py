@@ -25,3 +25,13 @@ def test_rent_estimates_leave_no_group_biased(spark, data_root, folder):
     assert len(sized) > 1000
     assert all(abs(sum(v) / len(v)) < 1e-6 for v in residuals.values())
     assert abs(sum(sized) / len(sized)) < 1e-6
+
+
+def test_pairs_of_word_and_rent_are_counted_where_they_meet(spark, data_root):
+    """Counting them in every part of the offers first takes memory for all pairs
+    of a part, and hardly any come twice there."""
+    levels = valuation.word_rent_levels(spark, os.path.join(data_root, "sf0.01"))
+    steps = levels._jdf.queryExecution().executedPlan().toString().splitlines()
+    explode = next(i for i, step in enumerate(steps) if "Generate explode" in step)
+    above = [step for step in steps[:explode] if "Exchange" in step or "Aggregate" in step]
+    assert "Exchange hashpartitioning(word" in above[-1]
