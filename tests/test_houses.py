@@ -131,6 +131,15 @@ def test_phrases_are_found_in_the_stored_index(spark, data_root, scratch):
     }
 
 
+def test_index_has_few_rows_for_common_words(spark):
+    """Offers made up for the test; one comes twice and one has no text."""
+    rows = [(i, "Sep18", f"Haus {i} am Haus") for i in range(300)] + [(0, "Sep18", "Haus 0 am Haus"), (300, "Sep18", None)]
+    index = search.word_index(spark.createDataFrame(rows, "scoutId long, date string, description string").repartition(3)).collect()
+    uses = [u for r in index if r.word == "haus" for u in r.uses]
+    assert sorted((u.scoutId, u.positions) for u in uses) == [(i, [1, 4]) for i in range(300)]
+    assert sum(r.word == "haus" for r in index) <= 8
+
+
 def test_index_follows_the_offers(spark, data_root, tmp_path):
     template = os.path.join(data_root, "sf0.01")
     write_tables(spark, template, str(tmp_path), {"wohnung": [{"scoutId": 1, "date": "Sep18", "description": "erste Fassung"}]})
