@@ -12,11 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from immolytics.operators.sizing import maybe_broadcast
 from immolytics.storage import staged
 
 # Sides of the cells.  Logarithms of doubles all lie in one cell of the first size.
 SIDES = [2048.0, *(2.0**-i for i in range(-4, 15))]
 SHIFT = 1024.0
+# Most points are alone in small cells, which are only tried in crowded larger ones.
+LEVELS = (range(1, 9), range(9, len(SIDES)))
 # Distances that differ by less are equal: the logarithms are not exact.
 DIGITS = 12
 SLACK = 1e-9
@@ -27,13 +30,30 @@ def log_distance(x: Column, y: Column, other_x: Column, other_y: Column) -> Colu
     return F.abs(F.ln(x / other_x)) + F.abs(F.ln(y / other_y))
 
 
-def _in_cells(points: DataFrame) -> DataFrame:
-    """Each point once for every size of cells, with the cell it lies in."""
-    sides = F.posexplode(F.array(*[F.lit(s) for s in SIDES])).alias("level", "side")
+def _in_cells(points: DataFrame, levels: range = range(len(SIDES))) -> DataFrame:
+    """Each point once for every size of cells in ``levels``, with the cell it
+    lies in."""
+    sides = F.inline(F.array(*[F.struct(F.lit(i).alias("level"), F.lit(SIDES[i]).alias("side")) for i in levels]))
     place = lambda c: F.floor((F.ln(c) + SHIFT) / F.col("side"))
     return points.select("*", sides).withColumns({"column": place("x"), "row": place("y")})
 
 
+def _levels(points: DataFrame, k: int) -> DataFrame:
+    """(group, x, y, level) of all points: the smallest cells that hold over
+    ``k`` ids, or the first level, which holds the whole group."""
+    cell, point = ["group", "level", "column", "row"], ["group", "x", "y"]
+    levels = points.select(*point, F.lit(0).alias("level"))
+    crowded = points.select(*point, F.size("ids").alias("size"))
+    for some in LEVELS:
+        celled = _in_cells(crowded, some)
+        full = staged(celled.groupBy(*cell).agg(F.sum("size").alias("n")).where(F.col("n") > k).drop("n"), "neighbours")
+        deepest = celled.join(maybe_broadcast(full), cell, "left_semi").groupBy(*point, "size").agg(F.max("level").alias("level"))
+        deepest = staged(deepest, "neighbours")
+        levels = levels.unionByName(deepest.drop("size"))
+        crowded = deepest.where(F.col("level") == some[-1]).drop("level")
+    return staged(levels.groupBy(*point).agg(F.max("level").alias("level")), "neighbours")
+
+
 def _searched(points: DataFrame, levels: DataFrame) -> DataFrame:
     """Each point with the cells that can hold its neighbours, and how far these
     can be."""
@@ -69,12 +89,10 @@ def nearest(rows: DataFrame, k: int) -> DataFrame:
     few = rows.withColumn("place", first).where(F.col("place") <= k + 1)
     points = staged(few.groupBy("group", "x", "y").agg(F.array_sort(F.collect_list("id")).alias("ids")), "neighbours")
 
-    celled, cell = _in_cells(points), ["group", "level", "column", "row"]
-    full = celled.where("level > 0").groupBy(*cell).agg(F.sum(F.size("ids")).alias("n")).where(F.col("n") > k).drop("n")
-    levels = celled.where("level > 0").join(full, cell, "left_semi").select("group", "x", "y", "level")
-    levels = levels.unionByName(points.select("group", "x", "y", F.lit(0).alias("level")))
-    levels = levels.groupBy("group", "x", "y").agg(F.max("level").alias("level"))
-
+    levels, cell = _levels(points, k), ["group", "level", "column", "row"]
+    # A group's points are only laid out in the sizes of cells that are searched there.
+    sizes = maybe_broadcast(levels.select("group", "level").distinct())
+    celled = _in_cells(points).join(sizes, ["group", "level"], "left_semi")
     pairs = _searched(points, levels).join(celled.select(*cell, "x", "y", "ids"), cell)
     pairs = pairs.withColumn("distance", log_distance(F.col("from_x"), F.col("from_y"), F.col("x"), F.col("y")))
     # Nothing is out of reach on the first level, where a group may have too few rows to tell.

@@ -10,7 +10,7 @@ from statistics import median
 
 import pytest
 
-from immolytics.operators.neighbours import nearest
+from immolytics.operators.neighbours import SHIFT, SIDES, _levels, nearest
 from immolytics.plans import regions, similar
 from immolytics.sources.tables import read_geodata, read_wohnung
 from tests.inputs import write_tables
@@ -42,6 +42,21 @@ def test_nearest_in_crowds_and_empty_regions(spark, k):
     assert {(r.id, r["rank"], r.other) for r in got} == _nearest(rows, k)
 
 
+def test_small_cells_are_only_tried_in_crowds(spark):
+    """Each point gets the smallest cell that holds over two ids, in a crowd and
+    around it."""
+    pick = random.Random(8)
+    points = [(1, 50 * math.exp(pick.gauss(0, w)), 500 * math.exp(pick.gauss(0, w)), [i]) for i, w in enumerate([0.0005] * 40 + [0.5] * 40)]
+    frame = spark.createDataFrame(points, "group int, x double, y double, ids array<long>")
+    got = {(r.x, r.y): r.level for r in _levels(frame, 2).collect()}
+    cell = lambda p, side: tuple(math.floor((math.log(c) + SHIFT) / side) for c in p[1:3])
+    want = {}
+    for p in points:
+        full = [i for i, side in enumerate(SIDES) if i and sum(cell(p, side) == cell(q, side) for q in points) > 2]
+        want[p[1:3]] = max(full, default=0)
+    assert got == want and max(got.values()) > 9
+
+
 def test_similar_apartments_ignore_the_level_of_rents(spark, data_root, scratch):
     pick = random.Random(6)
     offers = [{"scoutId": i, "date": "Sep18", "geo_plz": 7, "livingSpace": pick.choice([None, 0.0, 30.0, 45.5, 60.0]), "baseRent": pick.choice([None, 0.0, 310.0, 455.5, 700.0])} for i in range(60)]
