stream_offer_upsert: read stored offers less often in each merge

Symptom: a merge read the stored offers seven times, and also read parts that earlier merges had replaced, so each merge cost more than the last.
Evidence: the plan of one merge looked for repeated keys anew in every branch of its joins; over 0.10 GB it read 13,167,135 rows for 359,720 offers.
Fix: repeated keys are found once and stored for the joins, and only the latest part of each scrape is read.
Effect: at 1 GB of input CPU 1686 -> 1436 s, shuffle 0.90 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 20.43 -> 11.92 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 546 -> 546 MB; at 6 GB of input CPU 5823 -> 4459 s, shuffle 5.78 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 117.50 -> 78.16 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 562 -> 562 MB; with hot keys, at 1 GB of input CPU 1654 -> 1331 s, shuffle 0.89 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 20.42 -> 11.92 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 588 -> 546 MB.

@@ -38,7 +38,7 @@ from immolytics.sources.tables import (
     read_wohnung,
     require_columns,
 )
-from immolytics.storage import CommittedTable, fresh_dir, job_dir, stored_version
+from immolytics.storage import CommittedTable, fresh_dir, job_dir, staged, stored_version
 
 EXPORT_COLUMNS = ["lineId", "fileName", "lineNo", "receivedAt", "record"]
 
@@ -170,7 +170,8 @@ def merge_deliveries(offers: DataFrame, ingested: DataFrame) -> DataFrame:
     latest = lambda rows: rows.groupBy("scoutId", "date").agg(F.max_by(F.struct(*columns), F.struct(*DELIVERY)).alias("__row")).select("__row.*")
     # Most offers have one row.  Only the others are moved, if few enough to be told apart by broadcast.
     several = both.groupBy("scoutId", "date").agg(F.count("*").alias("n")).where("n > 1")
-    several = several.select(F.col("scoutId").alias("__scoutId"), F.col("date").alias("__date"))
+    # Both inputs are joined with these keys twice, which would each time look for them in all offers.
+    several = staged(several.select(F.col("scoutId").alias("__scoutId"), F.col("date").alias("__date")), "merged_keys")
     if not fits_broadcast(several):
         return latest(both)
     same = F.col("scoutId").eqNullSafe(F.col("__scoutId")) & F.col("date").eqNullSafe(F.col("__date"))
@@ -200,9 +201,16 @@ class OfferTable:
         self.parts = CommittedTable(root.rstrip("/") + "/parts", "scrape", T.StringType())
         self.files = CommittedTable(root.rstrip("/") + "/files", "fileName", T.StringType())
 
-    def _rows(self, spark: SparkSession) -> DataFrame:
-        schema = T.StructType([*ingested_schema().fields, T.StructField("scrape", T.StringType())])
-        return self.parts.read(spark, schema)
+    def _rows(self, spark: SparkSession, scrapes: list[str] | None = None) -> DataFrame:
+        """The merged offers of ``scrapes``, or of all.  Parts that a merge has
+        replaced stay in the folder; naming the latest ones, which are as few as
+        the scrapes, keeps Spark from reading the others."""
+        parts = self.parts.committed_units(spark)
+        parts = parts if scrapes is None else parts.where(F.col("scrape").isin(scrapes))
+        latest = [f"{part.attempt}/{part.scrape}" for part in parts.collect()]
+        schema = T.StructType([*ingested_schema().fields, T.StructField("scrape", T.StringType()), T.StructField("attempt", T.StringType())])
+        rows = self.parts.read(spark, schema)
+        return rows.where(F.concat("attempt", F.lit("/"), "scrape").isin(latest)).drop("attempt")
 
     def _store(self, rows: DataFrame, scrapes: DataFrame, files: DataFrame) -> None:
         scrape = F.coalesce("date", F.lit("")).alias("scrape")
@@ -229,8 +237,7 @@ class OfferTable:
             incoming = valid_offers(parse_records(of_files(export, files), spread_rows=False)).persist()
             touched = incoming.select("date").where("scoutId is not null and date is not null").distinct()
             scrapes = [r.date for r in touched.collect()]
-            stored = self._rows(spark).where(F.col("scrape").isin(scrapes))
-            self._store(merge_deliveries(stored, incoming), touched, files)
+            self._store(merge_deliveries(self._rows(spark, scrapes), incoming), touched, files)
             incoming.unpersist()
         files.unpersist()
 

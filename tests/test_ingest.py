@@ -4,7 +4,10 @@ plus rerun and resume behaviour and the offer merge rule."""
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
+import pathlib
+import re
 import subprocess
 import sys
 import tempfile
@@ -268,6 +271,35 @@ def test_a_merge_leaves_other_offers_and_few_files(spark, scratch):
     assert [len(spark.read.parquet(t.commits).inputFiles()) for t in (table.parts, table.files)] == [2, 2]
 
 
+def test_a_merge_reads_no_replaced_parts(spark, scratch):
+    """Replaced parts are overwritten with text made up for the test, so that
+    reading one fails."""
+    spark.createDataFrame([], ingest.ingested_schema()).select(*WOHNUNG_NAMES).write.parquet(f"{scratch}/start")
+    table = ingest.OfferTable(f"{scratch}/table")
+    table.start(spark.read.parquet(f"{scratch}/start"))
+    for i, scrapes in enumerate([("Sep18", "May19"), ("Sep18",), ("Sep18", "May19")]):
+        rows = [_record(scoutId=str(n), date=date, regio1=f"state {i}") for n, date in enumerate(scrapes)]
+        table.merge(spark.createDataFrame(_delivery(f"{i}.csv", i + 1, *rows), EXPORT))
+        latest = {(r.attempt, r.scrape) for r in table.parts.committed_units(spark).collect()}
+        for path in glob.glob(f"{table.parts.data}/*/*/*.parquet"):
+            attempt, scrape = (part.partition("=")[2] for part in path.split("/")[-3:-1])
+            if (attempt, scrape) not in latest:
+                pathlib.Path(path).write_text("not a Parquet file")
+                pathlib.Path(path).with_name(f".{os.path.basename(path)}.crc").unlink(missing_ok=True)
+    assert sorted((r.scoutId, r.date, r.regio1) for r in table.read(spark).collect()) == [(0, "Sep18", "state 2"), (1, "May19", "state 2")]
+
+
+def test_merged_offers_are_looked_through_once_for_repeated_keys(spark, scratch):
+    """What is left are the offers that stay and those that are merged."""
+    spark.createDataFrame([(1, "Sep18"), (1, "Sep18"), (2, "Sep18"), (None, "Sep18")], "scoutId long, date string").join(
+        spark.createDataFrame([], ingest.ingested_schema()).select(*WOHNUNG_NAMES), ["scoutId", "date"], "left"
+    ).write.parquet(f"{scratch}/offers")
+    merged = ingest.merge_deliveries(spark.read.parquet(f"{scratch}/offers"), spark.createDataFrame([], ingest.ingested_schema()))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(rf"Location: .*{re.escape(scratch)}/offers", plan)) == 2
+    assert sorted((r.scoutId or 0, r.date) for r in merged.collect()) == [(0, "Sep18"), (1, "Sep18"), (2, "Sep18")]
+
+
 def test_second_merge_writes_nothing(spark, data_root):
     path = os.path.join(data_root, "sf0.01")
     first = ingest.apartment_offer_upsert(spark, path).inputFiles()
