word_rent_levels: count the rents of frequent words in ranges first

Symptom: the job shuffled four times what it read, as every pair of word and rent was sent to where it is counted, and again for the medians.
Evidence: over 0.08 GB it shuffled 336 MB, nearly all of it pairs of frequent words whose rents lie far from the median.
Fix: rents of frequent words are counted per range, which shows where the median lies, and only rents in that range are sent. The table of frequent words that is broadcast has a limit that doesn't grow with the offers. Descriptions are read twice.
Effect: at 1 GB of input CPU 818 -> 488 s, shuffle 3.14 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 1.25 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 403 -> 84 MB; at 6 GB of input CPU 2770 -> 2015 s, shuffle 16.91 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 7.51 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 201 -> 101 MB; with hot keys, at 1 GB of input CPU 701 -> 486 s, shuffle 3.14 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 1.25 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 403 -> 84 MB.

@@ -9,20 +9,29 @@ values.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from immolytics.functions.amounts import largest_amount
 from immolytics.operators.sizing import maybe_broadcast
 from immolytics.plans.text import profile_tokens
 from immolytics.sources.tables import read_geodata, read_houses, read_wohnung
+from immolytics.storage import staged
 
 FLAGS = ("newlyConst", "balcony", "hasKitchen", "cellar", "lift")
-
-
-def exact_quantiles(rows: DataFrame, keys: list[str], value: str, quantiles: dict[str, float]) -> DataFrame:
-    """Per group its number of rows (``n``) and interpolated quantiles."""
-    counted = rows.groupBy(*keys, value).agg(F.count("*").alias("__times"))
+# Ranges of rents, with about equally many offers each, that the rents of a word are first counted in.
+RANGES = 32
+# A frequent word is used by more than one offer in so many.  There are at most this
+# number times the usual number of words in a description, however many offers there are.
+FREQUENT = 1000
+
+
+def exact_quantiles(
+    rows: DataFrame, keys: list[str], value: str, quantiles: dict[str, float | list[float]], times: str | None = None
+) -> DataFrame:
+    """Per group its number of rows (``n``) and interpolated quantiles.  A row
+    counts as often as its column ``times`` says, if given."""
+    counted = rows.groupBy(*keys, value).agg((F.sum(times) if times else F.count("*")).alias("__times"))
     return counted.groupBy(*keys).agg(
         F.sum("__times").alias("n"), *[F.percentile(value, p, F.col("__times")).alias(name) for name, p in quantiles.items()]
     )
@@ -68,16 +77,43 @@ def rent_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.where("rentPerSquareMeter > 3 * upperQuartile or rentPerSquareMeter < lowerQuartile / 3")
 
 
+def _middle_rents(described: DataFrame, cuts: list[float], offers: int) -> DataFrame:
+    """(word, cleansedRent, times) with the same number of rents and the same
+    median per word as the offers ``described`` (cleansedRent, words), but few rows for frequent
+    words.
+
+    Their rents are counted per range between ``cuts``, which shows the range that
+    the median lies in.  Only there each rent matters; in other ranges a cut stands
+    for all of them.  A rent that equals a cut has an odd range of its own, so a very
+    common rent never fills a range with others.
+    """
+    rent, word = F.col("cleansedRent"), Window.partitionBy("word")
+    words = described.withColumn("range", sum([(rent > c).cast("int") + (rent >= c).cast("int") for c in cuts], F.lit(0)))
+    words = words.select("cleansedRent", "range", F.explode("words").alias("word"))
+    ranges = words.groupBy("word", "range").agg(F.count("*").alias("n"))
+    ranges = ranges.withColumns({"upto": F.sum("n").over(word.orderBy("range")), "total": F.sum("n").over(word)})
+    middle = F.expr("upto >= (total + 1) div 2 and upto - n < total div 2 + 1 and range % 2 = 0")
+    frequent = ranges.where(F.col("total") * FREQUENT > offers).select("word", "range", "n", middle.alias("middle"))
+    frequent = staged(frequent, "word_ranges")
+
+    searched = frequent.groupBy("word").agg(F.collect_list(F.when(F.col("middle"), F.col("range"))).alias("searched"))
+    near = words.join(F.broadcast(searched), "word", "left").where("searched is null or array_contains(searched, range)")
+    cut = F.get(F.array(*[F.lit(c) for c in cuts]).cast("array<double>"), F.greatest(F.expr("(range + 1) div 2 - 1"), F.lit(0)).cast("int"))
+    return near.select("word", "cleansedRent", F.lit(1).cast("bigint").alias("times")).union(frequent.where(~F.col("middle")).select("word", cut, "n"))
+
+
 def word_rent_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per description word: the offers using it, their median rent, and that
     against the median rent of all offers."""
     profiles = profile_tokens(read_wohnung(spark, data_dir))
-    total = exact_quantiles(profiles.select("cleansedRent"), [], "cleansedRent", {"median": 0.5}).first()["median"]
-    words = profiles.select("cleansedRent", F.explode(F.array_distinct("tokens")).alias("word"))
-    # Most pairs of word and rent are rare: counted where they meet, not also in every part of the offers.
-    words = words.repartition("word", "cleansedRent")
-    levels = exact_quantiles(words, ["word"], "cleansedRent", {"medianRent": 0.5})
-    ratio = F.try_divide(F.col("medianRent"), F.lit(total).cast("double"))
+    steps = [i / RANGES for i in range(1, RANGES)]
+    rents = exact_quantiles(profiles.select("cleansedRent"), [], "cleansedRent", {"cuts": steps}).first()
+    cuts = rents["cuts"] or [None] * len(steps)
+    described = profiles.select("cleansedRent", F.array_distinct("tokens").alias("words"))
+    # A word has a small share of these rents, so all of them can meet in one task.
+    middle = _middle_rents(described, list(dict.fromkeys(cuts)), rents["n"] or 0).repartition("word")
+    levels = exact_quantiles(middle, ["word"], "cleansedRent", {"medianRent": 0.5}, "times")
+    ratio = F.try_divide(F.col("medianRent"), F.lit(cuts[steps.index(0.5)]).cast("double"))
     return levels.select("word", F.col("n").alias("offers"), "medianRent", ratio.alias("rentRatio"))
 
 
