@@ -54,16 +54,21 @@ def _levels(points: DataFrame, k: int) -> DataFrame:
     return staged(levels.groupBy(*point).agg(F.max("level").alias("level")), "neighbours")
 
 
-def _searched(points: DataFrame, levels: DataFrame) -> DataFrame:
+def _searched(points: DataFrame, levels: DataFrame, k: int) -> DataFrame:
     """Each point with the cells that can hold its neighbours, and how far these
-    can be."""
+    can be: no farther than the ``k`` nearest of some points above and below, or than
+    the corners of its own cell."""
     side = F.element_at(F.array(*[F.lit(s) for s in SIDES]), F.col("level") + 1)
     found = points.select("group", "x", "y").join(levels, ["group", "x", "y"]).withColumn("side", side)
     for axis, c in (("column", "x"), ("row", "y")):
         at = (F.ln(c) + SHIFT) / F.col("side")
         found = found.withColumns({axis: F.floor(at), f"{c}_in": at - F.floor(at)})
     far = lambda c: F.greatest(F.col(c), 1 - F.col(c))
-    found = found.withColumn("reach", (far("x_in") + far("y_in")) * F.col("side") + SLACK)
+    strip = Window.partitionBy("group", "level", "column").orderBy("y", "x").rowsBetween(-2 * k, 2 * k)
+    found = found.withColumn("beside", F.collect_list(F.struct("x", "y")).over(strip))
+    distances = F.sort_array(F.transform("beside", lambda p: log_distance(F.col("x"), F.col("y"), p["x"], p["y"])))
+    corner = (far("x_in") + far("y_in")) * F.col("side")
+    found = found.withColumn("reach", F.least(corner, F.get(distances, F.lit(k))) + SLACK).drop("beside")
     steps = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in range(-2, 3) for j in range(-2, 3) if abs(i) + abs(j) < 4])
     gap = lambda step, c: F.greatest(step - F.col(c), F.col(c) - step - 1, F.lit(0.0))
     near = F.filter(steps, lambda s: (gap(s["i"], "x_in") + gap(s["j"], "y_in")) * F.col("side") <= F.col("reach"))
@@ -93,7 +98,7 @@ def nearest(rows: DataFrame, k: int) -> DataFrame:
     # A group's points are only laid out in the sizes of cells that are searched there.
     sizes = maybe_broadcast(levels.select("group", "level").distinct())
     celled = _in_cells(points).join(sizes, ["group", "level"], "left_semi")
-    pairs = _searched(points, levels).join(celled.select(*cell, "x", "y", "ids"), cell)
+    pairs = _searched(points, levels, k).join(celled.select(*cell, "x", "y", "ids"), cell)
     pairs = pairs.withColumn("distance", log_distance(F.col("from_x"), F.col("from_y"), F.col("x"), F.col("y")))
     # Nothing is out of reach on the first level, where a group may have too few rows to tell.
     pairs = pairs.where("level = 0 or distance <= reach").select("group", "from_x", "from_y", "distance", F.explode("ids").alias("other"))

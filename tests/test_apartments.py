@@ -10,7 +10,7 @@ from statistics import median
 
 import pytest
 
-from immolytics.operators.neighbours import SHIFT, SIDES, _levels, nearest
+from immolytics.operators.neighbours import SHIFT, SIDES, _levels, _searched, nearest
 from immolytics.plans import regions, similar
 from immolytics.sources.tables import read_geodata, read_wohnung
 from tests.inputs import write_tables
@@ -57,6 +57,17 @@ def test_small_cells_are_only_tried_in_crowds(spark):
     assert got == want and max(got.values()) > 9
 
 
+def test_searches_reach_little_farther_than_the_neighbours(spark):
+    """All neighbours are within reach, and few other points."""
+    pick = random.Random(9)
+    points = [(1, 50 * math.exp(pick.gauss(0, 0.3)), 500 * math.exp(pick.gauss(0, 0.3)), [i]) for i in range(600)]
+    frame, k = spark.createDataFrame(points, "group int, x double, y double, ids array<long>"), 5
+    searches = _searched(frame, _levels(frame, k), k).select("from_x", "from_y", "reach").distinct().collect()
+    distance = lambda s, p: abs(math.log(s.from_x / p[1])) + abs(math.log(s.from_y / p[2]))
+    within = [sum(distance(s, p) <= s.reach for p in points) for s in searches]
+    assert len(within) == 600 and min(within) > k and sum(within) < 600 * 4 * k
+
+
 def test_similar_apartments_ignore_the_level_of_rents(spark, data_root, scratch):
     pick = random.Random(6)
     offers = [{"scoutId": i, "date": "Sep18", "geo_plz": 7, "livingSpace": pick.choice([None, 0.0, 30.0, 45.5, 60.0]), "baseRent": pick.choice([None, 0.0, 310.0, 455.5, 700.0])} for i in range(60)]
